@@ -209,7 +209,7 @@ def upset_base_rate(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EncodedFeatures:
-    """Model inputs (``match_id``, ``split``, ``features`` array, ``upset``) and the names of the positions."""
+    """Model inputs (``match_id``, ``date``, ``split``, ``features`` array, ``upset``) and position names."""
 
     frame: DataFrame
     names: tuple[str, ...]
@@ -243,7 +243,7 @@ def encode_features(features: DataFrame) -> EncodedFeatures:
         for v in levels[c]:
             names.append(f"{c}_{v}")
             values.append(F.when(F.col(c) == v, 1.0).otherwise(0.0))
-    frame = with_split.select("match_id", "split", F.array(*values).alias("features"), "upset")
+    frame = with_split.select("match_id", "date", "split", F.array(*values).alias("features"), "upset")
     return EncodedFeatures(frame, tuple(names))
 
 
@@ -268,7 +268,7 @@ def standardize(encoded: EncodedFeatures, column: str = "features", out: str = "
         mean, sd = stats[f"m{i}"] or 0.0, stats[f"s{i}"] or 0.0
         centred = F.col(column)[i] - F.lit(mean)
         scaled.append(centred / F.lit(sd) if sd > 0 else centred)
-    return frame.select("match_id", "split", F.array(*scaled).alias(out), "upset")
+    return frame.withColumn(out, F.array(*scaled))
 
 
 def run_player_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,11 +292,13 @@ def run_upset_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_encoded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode_features(upset_features(read_match_results(spark, data_dir))).frame
+    encoded = encode_features(upset_features(read_match_results(spark, data_dir)))
+    return encoded.frame.select("match_id", "split", "features", "upset")
 
 
 def run_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize(encode_features(upset_features(read_match_results(spark, data_dir))))
+    scaled = standardize(encode_features(upset_features(read_match_results(spark, data_dir))))
+    return scaled.select("match_id", "split", "scaled", "upset")
 
 
 _RANKED_ROWS_CTE = f"""{LATEST_CTE},

@@ -31,3 +31,14 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def materialize_for_rewrite(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that the tables it was read from may be overwritten afterwards.
+
+    Needs a checkpoint folder: rows only cached could be recomputed from files
+    that the rewrite has already replaced.
+    """
+    if not checkpoint_dir(df):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before rewriting a table in place")
+    return df.checkpoint(eager=True)

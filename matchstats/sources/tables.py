@@ -9,33 +9,29 @@ MATCH_RESULTS = "match_results"
 PLAYER_BIOS = "player_bios"
 TOURNAMENTS = "tournaments"
 
-# Declared schema of a delivered season result file (the columns the analyses read,
-# plus delivery bookkeeping). Ranks are read as doubles so that "12.0" parses.
+# Declared schema of a delivered season result file, in the order the match table keeps.
+SEASON_FILE_DDL = (
+    "match_id BIGINT, tourney_id STRING, tourney_name STRING, surface STRING, draw_size INT, "
+    "tourney_level STRING, tourney_date INT, match_num INT, "
+    "winner_id BIGINT, winner_seed INT, winner_entry STRING, winner_name STRING, winner_hand STRING, "
+    "winner_ht INT, winner_ioc STRING, winner_age DOUBLE, "
+    "loser_id BIGINT, loser_seed INT, loser_entry STRING, loser_name STRING, loser_hand STRING, "
+    "loser_ht INT, loser_ioc STRING, loser_age DOUBLE, "
+    "score STRING, best_of INT, round STRING, minutes INT, "
+    "w_ace INT, w_df INT, w_svpt INT, w_1stIn INT, w_1stWon INT, w_2ndWon INT, w_SvGms INT, w_bpSaved INT, w_bpFaced INT, "
+    "l_ace INT, l_df INT, l_svpt INT, l_1stIn INT, l_1stWon INT, l_2ndWon INT, l_SvGms INT, l_bpSaved INT, l_bpFaced INT, "
+    "winner_rank INT, winner_rank_points INT, loser_rank INT, loser_rank_points INT, "
+    "source_file STRING, loaded_at TIMESTAMP_NTZ"
+)
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
 SEASON_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("match_id", T.LongType()),
-        T.StructField("tourney_id", T.StringType()),
-        T.StructField("tourney_name", T.StringType()),
-        T.StructField("surface", T.StringType()),
-        T.StructField("draw_size", T.IntegerType()),
-        T.StructField("tourney_level", T.StringType()),
-        T.StructField("tourney_date", T.IntegerType()),
-        T.StructField("match_num", T.IntegerType()),
-        T.StructField("winner_id", T.LongType()),
-        T.StructField("winner_name", T.StringType()),
-        T.StructField("winner_age", T.DoubleType()),
-        T.StructField("loser_id", T.LongType()),
-        T.StructField("loser_name", T.StringType()),
-        T.StructField("loser_age", T.DoubleType()),
-        T.StructField("score", T.StringType()),
-        T.StructField("best_of", T.IntegerType()),
-        T.StructField("round", T.StringType()),
-        T.StructField("minutes", T.IntegerType()),
-        T.StructField("winner_rank", T.DoubleType()),
-        T.StructField("loser_rank", T.DoubleType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-    ]
+    [T.StructField(name, _TYPES[kind]) for name, kind in (f.split() for f in SEASON_FILE_DDL.split(", "))]
 )
 
 

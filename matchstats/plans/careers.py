@@ -22,6 +22,7 @@ from matchstats.operators.spread import surface_spread
 from matchstats.operators.topk import top_k, top_k_per_group
 from matchstats.plans.age import _AGED_CTE
 from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 
@@ -212,8 +213,13 @@ def narrowest_gated_spread(spread: DataFrame, k: int = 10, min_total: int = 100)
 
 
 def positioned_rows(deliveries: DataFrame, min_rows: int) -> DataFrame:
-    """Aged player rows of players with at least ``min_rows`` rows, numbered in career order."""
-    return career_positions(aged_player_rows(deliveries)).where(F.col("career_rows") >= min_rows)
+    """Aged player rows of players with at least ``min_rows`` rows, numbered in career order.
+
+    The player rows feed both the in-chunk numbering and the chunk sizes, so
+    they are materialised once rather than rebuilt from the deliveries twice.
+    """
+    rows = materialize(aged_player_rows(deliveries))
+    return career_positions(rows).where(F.col("career_rows") >= min_rows)
 
 
 def career_half_improvement(deliveries: DataFrame, min_rows: int = 100, min_half_matches: int = 5) -> DataFrame:

@@ -19,6 +19,7 @@ from matchstats.operators.quantiles import exact_median
 from matchstats.operators.rates import wide_surface_profile
 from matchstats.operators.topk import top_k
 from matchstats.plans.matches import LATEST_CTE, distinct_matches
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 PROFILE_COLUMNS = [
@@ -317,7 +318,7 @@ def run_headline_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sdi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sdi_summary(sdi_profile(read_match_results(spark, data_dir)))
+    return sdi_summary(materialize(sdi_profile(read_match_results(spark, data_dir))))
 
 
 def run_best_surface_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,15 +330,15 @@ def run_yearly_sdi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sdi_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sdi_yearly_summary(yearly_sdi(read_match_results(spark, data_dir)))
+    return sdi_yearly_summary(materialize(yearly_sdi(read_match_results(spark, data_dir))))
 
 
 def run_sdi_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sdi_trend_line(sdi_yearly_summary(yearly_sdi(read_match_results(spark, data_dir))))
+    return sdi_trend_line(sdi_yearly_summary(materialize(yearly_sdi(read_match_results(spark, data_dir)))))
 
 
 def run_sdi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sdi_histogram(sdi_profile(read_match_results(spark, data_dir)))
+    return sdi_histogram(materialize(sdi_profile(read_match_results(spark, data_dir))))
 
 
 def run_advantage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

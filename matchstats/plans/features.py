@@ -31,6 +31,7 @@ from matchstats.functions.columns import match_date
 from matchstats.operators.career import career_positions
 from matchstats.operators.sequence import running_totals, trailing_totals
 from matchstats.plans.matches import LATEST_CTE, distinct_matches
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 FORM_WINDOW = 10
@@ -97,7 +98,13 @@ def ranked_player_rows(deliveries: DataFrame) -> DataFrame:
 
 
 def with_history(rows: DataFrame) -> DataFrame:
-    """Add ``form`` and ``surface_wr`` to player rows from each player's earlier rows."""
+    """Add ``form`` and ``surface_wr`` to player rows from each player's earlier rows.
+
+    The rows feed four branches (positions, chunk sizes, running rows and chunk
+    totals), so they are materialised once instead of being rebuilt from the
+    delivered rows by every branch.
+    """
+    rows = materialize(rows)
     positioned = career_positions(rows, "player_id", chunk="date", tiebreak="match_id", nulls_last=False)
     trailing = trailing_totals(positioned, "player_id", "position", "won", FORM_WINDOW)
     with_form = trailing.withColumn(

@@ -92,7 +92,7 @@ def _estimator(name: str, n_train: int):
             standardization=False,
             fitIntercept=True,
             maxIter=1000,
-            tol=1e-8,
+            tol=1e-6,
         )
     if name == FOREST:
         return RandomForestClassifier(

@@ -15,6 +15,9 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, groups: Sequ
     When the minimum equals the maximum the range is widened by 0.5 on each side.
     Every bin of every non-empty group is emitted, empty bins with count 0. The
     bin grid comes from a generator over the per-group bounds, not from a join.
+    The per-group bounds (one row per group, and the output already holds
+    ``bins`` rows per group) are broadcast, so a large group is never sent to
+    a single task by the join.
     """
     groups = list(groups)
     key = groups if groups else ["_all"]
@@ -42,7 +45,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, groups: Sequ
         .otherwise(F.col("_g"))
     )
     counts = (
-        vals.join(bounds, key)
+        vals.join(F.broadcast(bounds), key)
         .withColumn("_g", guess)
         .withColumn("bin", F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)))
         .groupBy(*key, "bin")

@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(values: DataFrame, value: str, groups: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
-    """``groups`` plus ``median``: the middle value, or the mean of the two middle values."""
+def exact_median(
+    values: DataFrame, value: str, groups: Sequence[str] = (), accuracy: int = 10000, few_groups: bool = True
+) -> DataFrame:
+    """``groups`` plus ``median``: the middle value, or the mean of the two middle values.
+
+    With ``few_groups`` the per-group statistics are broadcast to the values, so
+    the rows of a big group stay spread over many tasks; pass False when there
+    are very many groups.
+    """
     groups = list(groups)
     key = groups if groups else ["_all"]
     vals = values.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -38,7 +45,10 @@ def exact_median(values: DataFrame, value: str, groups: Sequence[str] = (), accu
             F.col("_b")[1].alias("_hi"),
         )
     )
-    tagged = vals.join(stats, key)
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few_groups else df
+
+    tagged = vals.join(side(stats), key)
     check = (
         tagged.groupBy(*key)
         .agg(
@@ -50,7 +60,7 @@ def exact_median(values: DataFrame, value: str, groups: Sequence[str] = (), accu
         .select(*key, "_k1", "_k2", "_lo", "_hi", "_ok", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_base"))
     )
     window_vals = (
-        vals.join(check, key)
+        vals.join(side(check), key)
         .where(~F.col("_ok") | F.col("_v").between(F.col("_lo"), F.col("_hi")))
         .groupBy(*key, "_v")
         .agg(F.count(F.lit(1)).alias("_c"), F.first("_base").alias("_base"), F.first("_k1").alias("_k1"), F.first("_k2").alias("_k2"))

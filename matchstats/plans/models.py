@@ -210,6 +210,14 @@ def forest_importances(inputs: ModelInputs, forest=None) -> DataFrame:
     return ranked.select("rank", "feature", "importance", uses_history("feature").alias("uses_history"))
 
 
+def top_importances(importances: DataFrame, k: int = 15, head: int = 5) -> DataFrame:
+    """The ``k`` most important features, marking the first ``head`` and whether any of them uses history."""
+    top = importances.where(F.col("rank") <= k)
+    in_head = F.col("rank") <= head
+    flag = F.bool_or(in_head & F.col("uses_history")).over(Window.partitionBy())
+    return top.select("*", in_head.alias("in_top5"), flag.alias("any_top5_history")).orderBy("rank")
+
+
 def model_comparison(inputs: ModelInputs) -> tuple[DataFrame, DataFrame]:
     """The job's comparison table (one row per model) and the forest's importances."""
     preds = None
@@ -237,6 +245,7 @@ def upset_prediction_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     table, importances = model_comparison(model_inputs(read_match_results(spark, data_dir)))
     table.write.mode("overwrite").option("header", True).csv(f"{out_dir}/model_comparison")
     importances.write.mode("overwrite").option("header", True).csv(f"{out_dir}/feature_importance")
+    top_importances(importances).write.mode("overwrite").option("header", True).csv(f"{out_dir}/top_features")
     return table
 
 
@@ -284,5 +293,9 @@ def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_importances(_inputs(spark, data_dir))
 
 
+def run_top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_importances(forest_importances(_inputs(spark, data_dir)))
+
+
 def run_upset_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_comparison(_inputs(spark, data_dir))[0]

@@ -75,6 +75,15 @@ def test_feature_importance_laws(inputs):
     assert not imp.loc[imp["feature"] == "rank_diff", "uses_history"].item()
 
 
+def test_top_importances(inputs):
+    imp = models.forest_importances(inputs)
+    top = models.top_importances(imp).toPandas()
+    full = imp.toPandas().sort_values("rank")
+    assert list(top["feature"]) == list(full["feature"][:15])
+    assert list(top["in_top5"]) == [r <= 5 for r in top["rank"]]
+    assert (top["any_top5_history"] == bool(full["uses_history"][:5].any())).all()
+
+
 def test_best_model_tie_goes_to_first(spark):
     aucs = spark.createDataFrame(
         [("Gradient Boosting", 0.7), ("Random Forest", 0.7), ("Logistic Regression", 0.6)], "model string, roc_auc double"

@@ -23,8 +23,30 @@ from matchstats.sources.tables import SEASON_FILE_SCHEMA
 
 
 def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names in the header of a delivered file (only its first line is read)."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+    """Column names in the header of a delivered file (only its first line is read).
+
+    Empty for a path that does not exist or holds no header.
+    """
+    try:
+        return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return ()
+        raise
+
+
+def first_available(spark: SparkSession, candidates: Sequence[Sequence[str]]) -> list[str]:
+    """The usable paths of the first candidate group that has any.
+
+    Candidates are tried in order, e.g. a combined file, then a sample, then the
+    season files; missing and empty paths are skipped. Raises
+    ``FileNotFoundError`` when no group has a usable path.
+    """
+    for group in candidates:
+        usable = [p for p in group if file_header(spark, p)]
+        if usable:
+            return usable
+    raise FileNotFoundError("none of the candidate result files exists")
 
 
 def _typed(c: str, kind: T.DataType) -> Column:
@@ -39,15 +61,16 @@ def _typed(c: str, kind: T.DataType) -> Column:
 def read_season_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType = SEASON_FILE_SCHEMA) -> DataFrame:
     """All rows of the delivered files, typed and in the declared column order.
 
-    Raises ``FileNotFoundError`` when no path is given; Spark raises its own
-    error when a given path does not exist.
+    Missing and empty files are skipped and duplicate rows are kept. Raises
+    ``FileNotFoundError`` when no usable file remains.
     """
-    paths = list(paths)
-    if not paths:
-        raise FileNotFoundError("no delivered result files to read")
     by_header: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
-        by_header.setdefault(file_header(spark, p), []).append(p)
+        header = file_header(spark, p)
+        if header:
+            by_header.setdefault(header, []).append(p)
+    if not by_header:
+        raise FileNotFoundError("no delivered result file to read")
     parts = []
     for header, group in by_header.items():
         as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchstats.plans import ingest
-from matchstats.sources.season_files import ingest_season_files, read_season_files
+from matchstats.sources.season_files import first_available, ingest_season_files, read_season_files
 
 # Made-up rows for the test: column layouts differ per file, one file lacks
 # minutes and adds an unknown column, ranks are written as decimals.
@@ -50,11 +50,23 @@ def test_ingest_writes_by_season_and_parses_dates(spark, scratch_dir):
     assert any(name.startswith("season=") for name in os.listdir(out))
 
 
-def test_ingest_fails_without_files(spark, scratch_dir):
+def test_missing_and_empty_files(spark, scratch_dir):
+    a = _write(scratch_dir, "season.csv", SEASON_CSV)
+    empty = _write(scratch_dir, "empty.csv", "")
+    missing = os.path.join(scratch_dir, "missing.csv")
+    assert read_season_files(spark, [missing, empty, a]).count() == 2
     with pytest.raises(FileNotFoundError):
         read_season_files(spark, [])
-    with pytest.raises(Exception):
-        read_season_files(spark, [os.path.join(scratch_dir, "missing.csv")]).count()
+    with pytest.raises(FileNotFoundError):
+        read_season_files(spark, [missing, empty])
+
+
+def test_first_available_falls_back(spark, scratch_dir):
+    a = _write(scratch_dir, "season.csv", SEASON_CSV)
+    combined = os.path.join(scratch_dir, "combined.csv")
+    assert first_available(spark, [[combined], [a]]) == [a]
+    with pytest.raises(FileNotFoundError):
+        first_available(spark, [[combined]])
 
 
 def test_validation_partitions_the_input(spark, odd_dir, scratch_dir):

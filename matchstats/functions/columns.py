@@ -108,3 +108,8 @@ def uses_history(c: str | Column = "feature") -> Column:
     """Whether a feature name refers to surface or form history (case-insensitive)."""
     name = F.lower(_col(c))
     return name.contains("surface") | name.contains("form")
+
+
+def hash_bucket(c: str | Column, buckets: int) -> Column:
+    """A stable bucket 0..buckets-1 of a key, for partitioning tables that are updated in place."""
+    return F.pmod(F.xxhash64(_col(c)), F.lit(buckets)).cast("int")

@@ -366,7 +366,7 @@ def run_narrowest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrowest_spread(zero_filled_spread(read_match_results(spark, data_dir)))
 
 
-# Reference SQL (DuckDB). Whole ages truncate: DuckDB's integer cast rounds, so trunc() first.
+# DuckDB statements of the same results, compared with the code in the tests. Whole ages truncate: DuckDB's integer cast rounds, so trunc() first.
 
 _BRACKET_SQL = """CASE WHEN age < 20 THEN 'Under 20' WHEN age < 23 THEN '20-22' WHEN age < 26 THEN '23-25'
      WHEN age < 29 THEN '26-28' WHEN age < 32 THEN '29-31' WHEN age < 35 THEN '32-34' ELSE '35+' END"""

@@ -389,7 +389,7 @@ def run_changed_surface_examples(spark: SparkSession, data_dir: str) -> DataFram
     return changed_surface_examples(preference_development(read_match_results(spark, data_dir)))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the same results, compared with the code in the tests.
 
 _NAMES_CTE = """names AS (SELECT player_id, arg_min(player_name, (tourney_date IS NULL, tourney_date, match_id)) AS display_name
           FROM aged GROUP BY player_id)"""

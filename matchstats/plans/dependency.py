@@ -357,7 +357,7 @@ def run_approx_sdi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_sdi_quantiles(sdi_profile(read_match_results(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) for the deterministic results above.
+# DuckDB statements of the deterministic results above, compared with the code in the tests.
 
 _MAIN_ROWS_CTE = f"""{LATEST_CTE},
 main AS (SELECT * FROM latest WHERE surface IN ('Hard', 'Clay', 'Grass')),

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB statements over the same Parquet tables."""
 
 import math
 import os

@@ -23,12 +23,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats import MAIN_SURFACES
 from matchstats.functions.columns import match_date
-from matchstats.operators.career import career_positions
+from matchstats.operators.career import ID_BLOCK, career_positions
 from matchstats.operators.sequence import running_totals, trailing_totals
 from matchstats.plans.matches import LATEST_CTE, distinct_matches
 from matchstats.sources.storage import materialize
@@ -64,6 +64,8 @@ NUMERIC_FEATURES = (
 """Numeric upset features, in model-input order."""
 CATEGORICAL_FEATURES = ("surface", "tourney_level")
 """Columns encoded as 0/1 indicators, in model-input order."""
+MAX_LEVELS = 64
+"""Most distinct values a categorical feature may hold."""
 
 HISTORY_COLUMNS = ["match_id", "player_id", "date", "surface", "won", "form", "surface_wr"]
 UPSET_COLUMNS = ["match_id", "date", "year", "surface", "round", "tourney_level", *NUMERIC_FEATURES, "upset"]
@@ -110,7 +112,7 @@ def with_history(rows: DataFrame) -> DataFrame:
     with_form = trailing.withColumn(
         "form", F.when(F.col("trail_rows") >= FORM_MIN_MATCHES, F.col("trail_sum") / F.col("trail_rows"))
     )
-    running = running_totals(with_form, ["player_id", "surface"], "date", "match_id", ["won"])
+    running = running_totals(with_form, ["player_id", "surface"], "date", "match_id", ["won"], block=ID_BLOCK)
     with_rate = running.withColumn(
         "surface_wr",
         F.when(F.col("prev_rows") >= SURFACE_MIN_MATCHES, F.col("prev_won") / F.col("prev_rows")).otherwise(
@@ -125,21 +127,37 @@ def player_history_features(deliveries: DataFrame) -> DataFrame:
     return with_history(ranked_player_rows(deliveries)).select(*HISTORY_COLUMNS)
 
 
-def _day_lookup(history: DataFrame, last: bool) -> DataFrame:
-    """The daily lookup values for every player row: last (or first) row of the day."""
+def _day_values(history: DataFrame, last: bool) -> DataFrame:
+    """One row per (player, date, surface): the form and surface rate a daily lookup holds.
+
+    The values come from the player's last (or first) row of that date, by
+    match_id. Both are aggregates, combined map-side, so a player with very many
+    rows on one date is never gathered into one task; the two small tables are
+    joined to each other before any join with the player rows.
+    """
     pick = F.max_by if last else F.min_by
-    day = Window.partitionBy("player_id", "date")
-    day_surface = Window.partitionBy("player_id", "date", "surface")
-    return history.withColumn("day_form", pick("form", "match_id").over(day)).withColumn(
-        "day_surface_wr", pick("surface_wr", "match_id").over(day_surface)
+    day_form = history.groupBy("player_id", "date").agg(pick("form", "match_id").alias("day_form"))
+    day_surface = history.groupBy("player_id", "date", "surface").agg(
+        pick("surface_wr", "match_id").alias("day_surface_wr")
     )
+    return day_surface.join(day_form, ["player_id", "date"])
+
+
+def _day_lookup(history: DataFrame, last: bool) -> DataFrame:
+    """The player rows with ``day_form`` and ``day_surface_wr`` looked up by (player, date, surface).
+
+    The history feeds the lookup aggregates and the join, so it is materialised
+    once instead of being rebuilt by each branch.
+    """
+    history = materialize(history)
+    return history.join(_day_values(history, last), ["player_id", "date", "surface"])
 
 
 def daily_history_snapshot(deliveries: DataFrame) -> DataFrame:
     """One row per (player, date, surface) with the day's form and surface rate as looked up."""
-    looked_up = _day_lookup(with_history(ranked_player_rows(deliveries)), last=True)
-    return looked_up.groupBy("player_id", "date", "surface").agg(
-        F.first("day_form").alias("form"), F.first("day_surface_wr").alias("surface_wr")
+    snapshot = _day_values(with_history(ranked_player_rows(deliveries)), last=True)
+    return snapshot.select(
+        "player_id", "date", "surface", F.col("day_form").alias("form"), F.col("day_surface_wr").alias("surface_wr")
     )
 
 
@@ -227,16 +245,22 @@ def split_column(year: str = "year") -> Column:
     return F.when(F.col(year) < TEST_FROM_YEAR, F.lit("train")).otherwise(F.lit("test"))
 
 
-def fit_indicator_levels(train: DataFrame, columns=CATEGORICAL_FEATURES) -> dict[str, list[str]]:
+def fit_indicator_levels(
+    train: DataFrame, columns=CATEGORICAL_FEATURES, max_levels: int = MAX_LEVELS
+) -> dict[str, list[str]]:
     """Sorted distinct non-null training values of each categorical column, first one dropped.
 
     The distinct values of a categorical column are a handful (surfaces, event
-    levels), so bringing them to the driver to name output columns is cheap.
+    levels), so bringing them to the driver to name output columns is cheap. At
+    most ``max_levels`` are accepted: more means the column is not a category and
+    the job stops instead of pulling an unbounded list to the driver.
     """
     levels = {}
     for c in columns:
-        values = sorted(r[0] for r in train.select(c).where(F.col(c).isNotNull()).distinct().collect())
-        levels[c] = values[1:]
+        found = train.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()
+        if len(found) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} distinct values; it cannot be encoded as indicators")
+        levels[c] = sorted(r[0] for r in found)[1:]
     return levels
 
 

@@ -232,6 +232,21 @@ def upset_base_rate(features: DataFrame) -> DataFrame:
     )
 
 
+def upset_feature_drift(features: DataFrame) -> DataFrame:
+    """Per season: its split, match count, upset rate and the mean of every numeric feature.
+
+    Comparing the held-out seasons with the training seasons shows whether the
+    model is tested on data that looks like what it learnt from.
+    """
+    means = [F.avg(c).alias(f"mean_{c}") for c in NUMERIC_FEATURES]
+    per_season = features.groupBy("year").agg(
+        F.count(F.lit(1)).alias("matches"), F.avg("upset").alias("upset_rate"), *means
+    )
+    return per_season.select(
+        "year", split_column().alias("split"), "matches", "upset_rate", *[f"mean_{c}" for c in NUMERIC_FEATURES]
+    )
+
+
 @dataclass(frozen=True)
 class EncodedFeatures:
     """Model inputs (``match_id``, ``date``, ``split``, ``features`` array, ``upset``) and position names."""
@@ -322,6 +337,10 @@ def run_upset_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return upset_base_rate(upset_features(read_match_results(spark, data_dir)))
 
 
+def run_upset_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upset_feature_drift(upset_features(read_match_results(spark, data_dir)))
+
+
 def run_encoded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_features(upset_features(read_match_results(spark, data_dir)))
     return encoded.frame.select("match_id", "split", "features", "upset")
@@ -415,3 +434,11 @@ SELECT avg(upset) AS upset_rate,
        count(*) FILTER (WHERE year >= {TEST_FROM_YEAR}) AS n_test
 FROM ({UPSET_FEATURES_SQL})
 """
+
+UPSET_FEATURE_DRIFT_SQL = f"""
+SELECT year, CASE WHEN year < {TEST_FROM_YEAR} THEN 'train' ELSE 'test' END AS split,
+       count(*) AS matches, avg(upset) AS upset_rate,
+       {", ".join(f"avg({c}) AS mean_{c}" for c in NUMERIC_FEATURES)}
+FROM ({UPSET_FEATURES_SQL})
+GROUP BY year
+"""

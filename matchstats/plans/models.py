@@ -67,8 +67,12 @@ class ModelInputs:
 
 
 def model_inputs(deliveries: DataFrame) -> ModelInputs:
-    """Build, scale and materialise the model rows of every ranked match."""
-    encoded = encode_features(upset_features(deliveries))
+    """Build, scale and materialise the model rows of every ranked match.
+
+    The feature rows are read three times (category levels, scaling statistics
+    and the scaled rows), so they are materialised once first.
+    """
+    encoded = encode_features(materialize(upset_features(deliveries)))
     scaled = standardize(encoded)
     frame = scaled.select(
         "match_id",

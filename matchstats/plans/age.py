@@ -27,7 +27,8 @@ from matchstats.functions.columns import (
 from matchstats.operators.identity import earliest_name
 from matchstats.operators.rates import win_rates, wide_surface_profile
 from matchstats.operators.topk import top_k, top_k_per_group
-from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches
+from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches, latest_matches
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 
@@ -281,8 +282,8 @@ def narrowest_spread(spread: DataFrame, k: int = 10, min_best: float = 0.55) ->
 
 def age_performance_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run the whole age job and write its tables as CSV with headers."""
-    deliveries = read_match_results(spark, data_dir)
-    spread = zero_filled_spread(deliveries)
+    deliveries = latest_matches(read_match_results(spark, data_dir))
+    spread = materialize(zero_filled_spread(deliveries))
     tables = {
         "widest_spread": widest_spread(spread),
         "narrowest_spread": narrowest_spread(spread),

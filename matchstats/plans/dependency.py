@@ -18,7 +18,7 @@ from matchstats.operators.player_rows import player_match_rows
 from matchstats.operators.quantiles import exact_median
 from matchstats.operators.rates import wide_surface_profile
 from matchstats.operators.topk import top_k
-from matchstats.plans.matches import LATEST_CTE, distinct_matches
+from matchstats.plans.matches import LATEST_CTE, distinct_matches, latest_matches
 from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
@@ -280,8 +280,8 @@ def export_player_profile(profile: DataFrame, path: str) -> None:
 
 def surface_specialism_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run the whole job: export the profile and write leaderboards and the yearly trend."""
-    deliveries = read_match_results(spark, data_dir)
-    profile = sdi_profile(deliveries)
+    deliveries = latest_matches(read_match_results(spark, data_dir))
+    profile = materialize(sdi_profile(deliveries))
     export_player_profile(profile, f"{out_dir}/player_profile")
     tables = {
         "top_sdi_specialists": top_sdi_specialists(profile),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,57 @@ from matchstats import MAIN_SURFACES
 from matchstats.functions.columns import match_date
 from matchstats.operators.dedup import latest_deliveries
 from matchstats.operators.player_rows import player_match_rows
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 
+LATEST_MARK = "_latest_delivery"
+"""Marker column of rows already reduced to one latest delivery per match."""
+ANALYSIS_COLUMNS = (
+    "match_id",
+    "loaded_at",
+    "surface",
+    "tourney_level",
+    "tourney_date",
+    "round",
+    "winner_id",
+    "winner_name",
+    "winner_age",
+    "winner_rank",
+    "loser_id",
+    "loser_name",
+    "loser_age",
+    "loser_rank",
+)
+"""Columns the surface, age, career and upset analyses read from a match."""
+
+
 def distinct_matches(deliveries: DataFrame) -> DataFrame:
-    """One row per match_id: its latest delivery (copies agree on results)."""
+    """One row per match_id: its latest delivery (copies agree on results).
+
+    Rows from :func:`latest_matches` are already one per match and pass through
+    without another shuffle.
+    """
+    if LATEST_MARK in deliveries.columns:
+        return deliveries.drop(LATEST_MARK)
     return latest_deliveries(deliveries, "match_id", "loaded_at")
 
 
+def latest_matches(deliveries: DataFrame, columns: Sequence[str] | None = ANALYSIS_COLUMNS) -> DataFrame:
+    """The latest delivery of every match, computed and materialised once for a multi-result job.
+
+    A job that derives many results from the same deliveries would otherwise
+    read and shuffle the whole delivered table once per result. Here the
+    deliveries are deduplicated once, pruned to ``columns`` (all when None) and
+    written to the checkpoint folder; the rows carry a marker so that every
+    later :func:`distinct_matches` passes them through unchanged.
+    """
+    latest = latest_deliveries(deliveries, "match_id", "loaded_at")
+    if columns is not None:
+        latest = latest.select(*columns)
+    return materialize(latest.withColumn(LATEST_MARK, F.lit(True)))
+
+
 def main_surface_matches(deliveries: DataFrame) -> DataFrame:
     """Matches on exactly Hard, Clay or Grass, with parsed ``date`` and ``season``.
 

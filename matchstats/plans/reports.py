@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.plans import age, careers
+from matchstats.plans.matches import latest_matches
 from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
@@ -60,6 +61,7 @@ def _report(sections: list[tuple[str, DataFrame, Sequence[str], Sequence[str]]])
 
 def age_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Records by bracket and whole age, peaks, correlations, specialisation and player drill-downs."""
+    deliveries = latest_matches(deliveries)
     record = materialize(age.age_surface_record(deliveries))
     whole = materialize(age.win_rate_by_whole_age(deliveries))
     players = materialize(drill_down_ids(deliveries, names))
@@ -96,6 +98,7 @@ def age_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> Data
 
 def career_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Cohorts, career-half changes, specialists, early-versus-later preferences and major-event records."""
+    deliveries = latest_matches(deliveries)
     cohorts = materialize(age.cohort_surface_record(deliveries))
     improvement = materialize(careers.career_half_improvement(deliveries))
     spread = materialize(careers.gated_spread(deliveries))

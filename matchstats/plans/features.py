@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from matchstats import MAIN_SURFACES
 from matchstats.functions.columns import match_date
-from matchstats.operators.career import ID_BLOCK, career_positions
+from matchstats.operators.career import career_positions
+from matchstats.operators.chunks import ID_BLOCK
 from matchstats.operators.sequence import running_totals, trailing_totals
 from matchstats.plans.matches import LATEST_CTE, distinct_matches
 from matchstats.sources.storage import materialize

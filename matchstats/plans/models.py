@@ -19,6 +19,8 @@ Models and their settings:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -43,6 +45,8 @@ CV_FOLDS = 5
 MAX_BINS = 128
 """Candidate split points per feature for the tree ensembles."""
 SEED = 42
+FIT_PARALLELISM = 3
+"""Independent model fits submitted to Spark at the same time."""
 PREDICTION_COLUMNS = ["model", "match_id", "probability", "prediction", "upset"]
 
 
@@ -131,6 +135,19 @@ def fit(name: str, train: DataFrame):
     return _estimator(name, train.count()).fit(train)
 
 
+def fit_many(jobs: Sequence[tuple[str, DataFrame]], parallelism: int = FIT_PARALLELISM) -> list:
+    """Fit each (model name, rows) pair, submitting up to ``parallelism`` fits to Spark at once.
+
+    The fits are independent, so their jobs can share the cluster instead of
+    waiting for each other; every fit still runs on the executors and is seeded,
+    so the models do not depend on the order in which the fits finish.
+    """
+    if parallelism <= 1 or len(jobs) <= 1:
+        return [fit(name, rows) for name, rows in jobs]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        return list(pool.map(lambda job: fit(*job), jobs))
+
+
 def score(name: str, model, rows: DataFrame) -> DataFrame:
     """Per row: model name, match_id, probability of an upset, predicted class, true class."""
     probability = vector_to_array(F.col("probability"))[1]
@@ -150,9 +167,10 @@ def test_predictions(inputs: ModelInputs, name: str) -> DataFrame:
 
 def all_test_predictions(inputs: ModelInputs) -> DataFrame:
     """Test predictions of all three models, one row per model and test match."""
+    fitted = fit_many([(name, inputs.train) for name in MODEL_ORDER])
     out = None
-    for name in MODEL_ORDER:
-        p = test_predictions(inputs, name)
+    for name, model in zip(MODEL_ORDER, fitted):
+        p = score(name, model, inputs.test)
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -174,12 +192,12 @@ def fold_column(rows: DataFrame, folds: int = CV_FOLDS) -> DataFrame:
 def cross_validated_auc(inputs: ModelInputs, folds: int = CV_FOLDS) -> DataFrame:
     """Mean and population deviation of each model's ROC AUC over stratified folds of the training rows."""
     train = materialize(fold_column(inputs.train, folds))
+    runs = [(name, k) for name in MODEL_ORDER for k in range(folds)]
+    fitted = fit_many([(name, train.where(F.col("fold") != k)) for name, k in runs])
     per_fold = None
-    for name in MODEL_ORDER:
-        for k in range(folds):
-            model = fit(name, train.where(F.col("fold") != k))
-            auc = exact_roc_auc(score(name, model, train.where(F.col("fold") == k))).withColumn("fold", F.lit(k))
-            per_fold = auc if per_fold is None else per_fold.unionByName(auc)
+    for (name, k), model in zip(runs, fitted):
+        auc = exact_roc_auc(score(name, model, train.where(F.col("fold") == k))).withColumn("fold", F.lit(k))
+        per_fold = auc if per_fold is None else per_fold.unionByName(auc)
     return per_fold.groupBy("model").agg(
         F.avg("roc_auc").alias("cv_roc_auc"), F.stddev_pop("roc_auc").alias("cv_std")
     )
@@ -226,8 +244,7 @@ def model_comparison(inputs: ModelInputs) -> tuple[DataFrame, DataFrame]:
     """The job's comparison table (one row per model) and the forest's importances."""
     preds = None
     forest = None
-    for name in MODEL_ORDER:
-        model = fit(name, inputs.train)
+    for name, model in zip(MODEL_ORDER, fit_many([(name, inputs.train) for name in MODEL_ORDER])):
         if name == FOREST:
             forest = model
         p = score(name, model, inputs.test)

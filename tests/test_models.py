@@ -95,3 +95,13 @@ def test_base_rate_counts(spark, small_dir, upsets):
     row = features.upset_base_rate(features.upset_features(read_match_results(spark, small_dir))).first()
     assert row["n_train"] + row["n_test"] == len(upsets)
     assert row["upset_rate"] == pytest.approx(upsets["upset"].mean())
+
+
+def test_concurrent_fits_equal_one_by_one(inputs):
+    jobs = [(models.LOGISTIC, inputs.train), (models.FOREST, inputs.train)]
+    together = models.fit_many(jobs, parallelism=2)
+    one_by_one = models.fit_many(jobs, parallelism=1)
+    for (name, _), a, b in zip(jobs, together, one_by_one):
+        got = sorted(models.score(name, a, inputs.test).select("match_id", "probability").collect())
+        want = sorted(models.score(name, b, inputs.test).select("match_id", "probability").collect())
+        assert got == want, name

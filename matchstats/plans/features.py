@@ -233,6 +233,24 @@ def upset_base_rate(features: DataFrame) -> DataFrame:
     )
 
 
+def upset_rate_by_context(features: DataFrame) -> DataFrame:
+    """Upset counts and rate per (split, surface, event level), with the mean rank gap.
+
+    The base rate broken down by the two categorical model inputs: where the
+    rate differs between contexts, their indicators carry signal for the model.
+    """
+    return (
+        features.withColumn("split", split_column())
+        .groupBy("split", "surface", "tourney_level")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("upset").cast("long").alias("upsets"),
+            F.avg("upset").alias("upset_rate"),
+            F.avg("rank_diff").alias("mean_rank_diff"),
+        )
+    )
+
+
 def upset_feature_drift(features: DataFrame) -> DataFrame:
     """Per season: its split, match count, upset rate and the mean of every numeric feature.
 
@@ -338,6 +356,10 @@ def run_upset_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return upset_base_rate(upset_features(read_match_results(spark, data_dir)))
 
 
+def run_upset_rate_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upset_rate_by_context(upset_features(read_match_results(spark, data_dir)))
+
+
 def run_upset_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return upset_feature_drift(upset_features(read_match_results(spark, data_dir)))
 
@@ -443,3 +465,11 @@ SELECT year, CASE WHEN year < {TEST_FROM_YEAR} THEN 'train' ELSE 'test' END AS s
 FROM ({UPSET_FEATURES_SQL})
 GROUP BY year
 """
+
+UPSET_RATE_BY_CONTEXT_SQL = f"""
+SELECT CASE WHEN year < {TEST_FROM_YEAR} THEN 'train' ELSE 'test' END AS split, surface, tourney_level,
+       count(*) AS matches, CAST(sum(upset) AS BIGINT) AS upsets, avg(upset) AS upset_rate,
+       avg(rank_diff) AS mean_rank_diff
+FROM ({UPSET_FEATURES_SQL})
+GROUP BY ALL
+"""

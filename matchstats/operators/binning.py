@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def equal_width_histogram(values: DataFrame, value: str, bins: int, groups: Sequence[str] = ()) -> DataFrame:
+def equal_width_histogram(
+    values: DataFrame, value: str, bins: int, groups: Sequence[str] = (), few_groups: bool = True
+) -> DataFrame:
     """Counts of ``value`` in ``bins`` equal bins from the group minimum to maximum.
 
     Bin k holds lo + (k-1)w <= x < lo + kw and the last bin also holds the maximum.
     When the minimum equals the maximum the range is widened by 0.5 on each side.
     Every bin of every non-empty group is emitted, empty bins with count 0. The
     bin grid comes from a generator over the per-group bounds, not from a join.
-    The per-group bounds (one row per group, and the output already holds
-    ``bins`` rows per group) are broadcast, so a large group is never sent to
-    a single task by the join.
+    With ``few_groups`` the per-group bounds (one row per group, and the output
+    already holds ``bins`` rows per group) are broadcast, so a large group is
+    never sent to a single task by the join; pass False when there are very
+    many groups.
     """
     groups = list(groups)
     key = groups if groups else ["_all"]
@@ -45,7 +48,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, groups: Sequ
         .otherwise(F.col("_g"))
     )
     counts = (
-        vals.join(F.broadcast(bounds), key)
+        vals.join(F.broadcast(bounds) if few_groups else bounds, key)
         .withColumn("_g", guess)
         .withColumn("bin", F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)))
         .groupBy(*key, "bin")

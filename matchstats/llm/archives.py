@@ -219,7 +219,8 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
 
     rendered = records.join(revisits, ["archive", "offset"], "left").mapInArrow(write, "value binary")
     # Two line ends close a WARC record, so the text writer can put them between records.
-    rendered.select(F.col("value").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_path)
+    lines = rendered.select(F.col("value").cast("string"))
+    lines.write.options(lineSep="\r\n\r\n", compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(warc_path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from matchstats.llm.words import byte_class, hash_words, join_hashes, text_slice
 
 IN_WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Shingles are counted as frequent if they make up one in this many or more; at most so many are broadcast.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 19
 #: The suffix filter compares how many shingles two documents have in each of these hash ranges.
 RANGES = 32
 
@@ -48,7 +47,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield join_hashes(words[a:b], b - a)[: b > a]
 
 
-def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int = FREQUENT) -> pd.DataFrame:
+def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int = FREQUENT) -> pa.Table:
     """Shingles that make up at least 1/``limit`` of all, with their counts; so there are ``limit`` at most.
 
     Shingles are counted over all documents, in runs of 4 x ``limit``. A shingle with that
@@ -58,9 +57,13 @@ def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int =
 
     def count(batches):
         def counted():
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            hashes = np.concatenate(held)
+            held.clear()
+            hashes.sort()
+            at = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+            n = np.diff(at, append=len(hashes))
             often = n >= max(2, total // limit)
-            shingles = pa.array([*hashes[often].view(np.int64).tolist(), None], pa.int64())
+            shingles = pa.array([*hashes[at[often]].view(np.int64).tolist(), None], pa.int64())
             return pa.RecordBatch.from_arrays([shingles, pa.array(np.append(n[often], total))], names=["shingle", "n"])
 
         held, total = [], 0
@@ -70,7 +73,7 @@ def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int =
                 total += len(own)
                 if total >= 4 * limit:
                     yield counted()
-                    held, total = [], 0
+                    total = 0
         if total:
             yield counted()
 
@@ -78,24 +81,23 @@ def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int =
     counts = work.save(counts, "counts")
     total = counts.where("shingle IS NULL").first()
     least = max(2, total["n"] // limit) if total else 2
-    found = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).toPandas()
+    found = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).toArrow()
     work.drop("counts")
     return found
 
 
-def describe_sets(docs: DataFrame, frequent: pd.DataFrame, size: int, percent: int) -> DataFrame:
+def describe_sets(docs: DataFrame, frequent: pa.Table, size: int, percent: int) -> DataFrame:
     """Per document its set's size, fingerprint and prefix, and what the filters need.
 
     ``prefix`` holds the rarest shingles, as many as a similar set can't all lack; ``common`` is
     the share of frequent shingles in thousandths; ``ranges`` counts shingles by hash range.
     """
-    hashes = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
+    hashes, counts = frequent["shingle"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
-    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], frequent["n"].to_numpy(np.int64)[order]))
+    shared = docs.sparkSession.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)), np.append(counts[order], 0)))
 
     def describe(batches):
         known, counts = shared.value
-        known, counts = np.append(known, np.uint64(0)), np.append(counts, 0)
         for batch in batches:
             rows = []
             for own in shingle_sets(batch.column(1), size):

@@ -6,8 +6,10 @@ shingles. Length, position and suffix filters drop most of these candidates, and
 that is left is verified once on the whole texts.
 
 Groups of near copies would still make a pair of any two members. So the documents that share
-a shingle are first compared with one of them only, the most ordinary one; after that, only
-pairs whose documents are not yet connected are compared.
+a shingle are first compared with one of them only, the most ordinary one. After that, only
+pairs that are not yet connected are looked for. Documents compared with the same one are
+joined on new prefixes for that, in which the shingles that this one lacks come first: within
+a group of near copies, these are the rare ones.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ IN_WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Shingles are counted as frequent if they make up one in this many or more; at most so many are broadcast.
 FREQUENT = 1 << 19
 #: The suffix filter compares how many shingles two documents have in each of these hash ranges.
-RANGES = 32
+RANGES = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -86,6 +88,11 @@ def frequent_shingles(docs: DataFrame, size: int, work: Workspace, limit: int =
     return found
 
 
+def _prefix_length(n: int, percent: int) -> int:
+    """How many shingles of a set a similar one can't all lack."""
+    return n - -(-percent * n // 100) + 1
+
+
 def describe_sets(docs: DataFrame, frequent: pa.Table, size: int, percent: int) -> DataFrame:
     """Per document its set's size, fingerprint and prefix, and what the filters need.
 
@@ -104,9 +111,9 @@ def describe_sets(docs: DataFrame, frequent: pa.Table, size: int, percent: int)
                 n = len(own)
                 at = np.searchsorted(known[:-1], own)
                 count = np.where(known[at] == own, counts[at], 0)
-                prefix = own[np.argsort(count, kind="stable")[: n - -(-percent * n // 100) + 1]].view(np.int64) if n else own[:0].view(np.int64)
+                prefix = own[np.argsort(count, kind="stable")[: _prefix_length(n, percent)]].view(np.int64) if n else own[:0].view(np.int64)
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None
-                ranges = np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+                ranges = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=RANGES)
                 rows.append((n, digest, prefix, int(np.count_nonzero(count)) * 1000 // max(n, 1), ranges))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int32())]
@@ -129,29 +136,61 @@ def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int)
     )
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, work: Workspace, name: str, size: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b) those whose whole sets are similar; the suffix filter goes first."""
-    ranges = sets.select("doc_id", "ranges")
-    for side in "ab":
-        pairs = pairs.join(ranges.withColumnsRenamed({"doc_id": side, "ranges": f"ranges_{side}"}), side)
-    count = lambda values: F.aggregate(values, F.lit(0), lambda total, x: total + x)
-    both = count(F.col("ranges_a")) + count(F.col("ranges_b"))
-    apart = count(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)))
-    pairs = pairs.where((100 + percent) * (both - apart).cast("long") >= 2 * percent * both).select("a", "b")
+def _with_texts(pairs: DataFrame, docs: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Add the texts of both documents to pairs (a, b)."""
     pairs = work.save(pairs, f"{name}-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = work.save(docs.join(needed, "doc_id", "left_semi"), f"{name}-texts")
     for side in "ab":
         pairs = pairs.join(texts.withColumnsRenamed({"doc_id": side, "text": f"text_{side}"}), side)
+    return pairs.select("a", "b", "text_a", "text_b")
+
+
+def _compare_with_first(pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """For pairs with texts whether they are linked, and b's prefix with the shingles that a lacks first."""
 
-    def verify(batches):
+    def compare(batches):
         for batch in batches:
-            both = zip(*(shingle_sets(batch.column(f"text_{side}"), size) for side in "ab"))
-            common = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in both]
-            yield batch.select(["a", "b"]).filter(pa.array([100 * n >= percent * (both - n) for n, both in common], pa.bool_()))
+            linked, sizes, prefixes = [], [], []
+            for x, y in zip(*(shingle_sets(batch.column(f"text_{side}"), size) for side in "ab")):
+                known = np.isin(y, x, assume_unique=True)
+                common, n = int(known.sum()), len(y)
+                linked.append(100 * common >= percent * (len(x) + n - common))
+                sizes.append(n)
+                prefixes.append(y[np.argsort(known, kind="stable")[: _prefix_length(n, percent)]].view(np.int64))
+            added = [pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["a", "b"]).columns, *added], names=["a", "b", "linked", "n", "prefix"]
+            )
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
+    return pairs.mapInArrow(compare, f"a {kind}, b {kind}, linked boolean, n long, prefix array<long>")
+
+
+def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose shingles differ too much in number, summed over the hash ranges."""
+    ranges = sets.select("doc_id", "ranges")
+    for side in "ab":
+        pairs = pairs.join(ranges.withColumnsRenamed({"doc_id": side, "ranges": f"ranges_{side}"}), side)
+    count = lambda values: F.aggregate(values, F.lit(0), lambda total, x: total + x)
+    both = count(F.col("ranges_a")) + count(F.col("ranges_b"))
+    apart = count(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)))
+    return pairs.where((100 + percent) * (both - apart).cast("long") >= 2 * percent * both).select("a", "b")
+
+
+def _pairs_across(placed: DataFrame, keys: list[str], percent: int, wanted: F.Column) -> DataFrame:
+    """Pairs (a, b) of documents with equal ``keys`` that may link and lie in different components.
+
+    ``home`` is the component that most documents with the same keys belong to. One document
+    of each pair lies outside it, so pairs inside it are never looked at.
+    """
+    outside = placed.where("component_id != home")
+    members = placed.join(outside.select(keys).distinct(), keys, "left_semi")
+    others = outside.select(*keys, *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component_id", "near")))
+    once = (F.col("component_id") == F.col("home")) | (F.col("doc_id") < F.col("other_doc_id"))
+    apart = F.col("component_id") != F.col("other_component_id")
+    found = members.join(others, keys).where(apart & once & wanted & _may_link("n", "place", "other_n", "other_place", percent))
+    return found.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,29 +218,27 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = prefixes.drop("common").join(first, "shingle")
     shared = work.save(shared, "shared")
 
-    near_first = shared.where(F.col("doc_id") != F.col("first.doc_id")).where(_may_link("n", "place", "first.n", "first.place", percent))
-    pairs = near_first.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _verify(pairs, sets, docs, work, "first", shingle_words, percent)
-    joined = work.save(connected_components(links, work, "joined"), "joined")
-
-    placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = work.save(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")), "placed")
-    own = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("component_id"))
-    mixed = placed.groupBy("shingle").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.max(own).alias("home")
-    )
-    mixed = work.save(mixed.where("low != high").select("shingle", "home"), "mixed")
-    members = placed.where(F.col("doc_id") != F.col("first.doc_id")).drop("first").join(mixed, "shingle")
-    members = work.save(members, "members")
-    others = members.where("component_id != home").select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component_id"))
+    shared = shared.where(F.col("doc_id") != F.col("first.doc_id")).select(
+        "shingle", "doc_id", "n", "place", F.col("first.doc_id").alias("a"),
+        _may_link("n", "place", "first.n", "first.place", percent).alias("near"),
     )
-    apart = (F.col("component_id") != F.col("other_component_id")) & (
-        (F.col("component_id") == F.col("home")) | (F.col("doc_id") < F.col("other_doc_id"))
+    pairs = shared.where("near").select("a", F.col("doc_id").alias("b")).distinct()
+    compared = _compare_with_first(_with_texts(pairs, docs, work, "first"), shingle_words, percent)
+    compared = work.save(compared, "compared")
+    joined = work.save(connected_components(compared.where("linked").select("a", "b"), work, "joined"), "joined")
+
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        for node, component in (("doc_id", "component_id"), ("a", "home")):
+            rows = rows.join(joined.withColumnsRenamed({"node": node, "component_id": component}), node, "left")
+            rows = rows.withColumn(component, F.coalesce(component, node))
+        return work.save(rows, name)
+
+    again = compared.selectExpr("a", "b AS doc_id", "n", "true AS near", "posexplode(prefix) AS (place, shingle)")
+    rest = _pairs_across(placed(again, "placed-again"), ["a", "shingle"], percent, F.lit(True)).union(
+        _pairs_across(placed(shared, "placed"), ["shingle"], percent, ~(F.col("near") & F.col("other_near")))
     )
-    rest = members.join(others, "shingle").where(apart & _may_link("n", "place", "other_n", "other_place", percent))
-    rest = rest.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
-    more = _verify(rest, sets, docs, work, "rest", shingle_words, percent)
+    rest = _suffix_filter(work.save(rest.distinct(), "rest"), sets, percent)
+    more = _compare_with_first(_with_texts(rest, docs, work, "rest"), shingle_words, percent).where("linked").select("a", "b")
     components = connected_components(more.union(joined.where("node != component_id")), work, "components")
     components = components.withColumnRenamed("node", "doc_id")
 

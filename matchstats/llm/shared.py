@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Words of 64 bits in the bit filter that ``rows_with_ids`` broadcasts: at most this many small rows.
+FILTER_WORDS = 1 << 18
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +50,18 @@ class Workspace:
         for name in names:
             path = jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among ``ids``, found without shuffling most of the others.
+
+    A bit filter of fixed size over the ids is broadcast and drops most rows where they are
+    read; an ordinary semi join settles the rest. With very many ids the filter lets more
+    through, and the result is the same.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(64 * FILTER_WORDS))
+    word, bit = F.floor(slot / 64).alias("_word"), F.pmod(slot, F.lit(64)).cast("int")
+    bits = ids.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    bits = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    near = rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1)
+    return near.select(*rows.columns).join(ids.select(column), column, "left_semi")

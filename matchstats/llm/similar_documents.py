@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm.components import connected_components
-from matchstats.llm.shared import Workspace, rows_with_ids
+from matchstats.llm.shared import Workspace, split_by_ids
 from matchstats.llm.words import byte_class, hash_words, join_hashes, text_slices
 
 IN_WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)])
@@ -140,7 +140,7 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, work: Workspace, name: str) -
     """Add the texts of both documents to pairs (a, b)."""
     pairs = work.save(pairs, f"{name}-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = work.save(rows_with_ids(docs, work.save(needed, f"{name}-ids"), "doc_id"), f"{name}-texts")
+    texts = work.save(split_by_ids(docs, work.save(needed, f"{name}-ids"), "doc_id")[0], f"{name}-texts")
     for side in "ab":
         pairs = pairs.join(texts.withColumnsRenamed({"doc_id": side, "text": f"text_{side}"}), side)
     return pairs.select("a", "b", "text_a", "text_b")

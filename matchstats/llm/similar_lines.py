@@ -1,7 +1,7 @@
 """Removing lines that occur again, exactly or nearly, anywhere in a corpus.
 
 Lines are normalised and get a SimHash of their longer words. Lines whose SimHashes agree in two of
-four blocks are candidates, and those with a high edit similarity are linked. Of each
+four blocks are candidates, and those with a high edit similarity, counted in words, are linked. Of each
 connected group of lines one occurrence stays. All of it runs as DataFrame operations.
 """
 
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchstats.llm.components import connected_components
-from matchstats.llm.shared import Workspace, rows_with_ids
+from matchstats.llm.shared import Workspace, split_by_ids
 
 #: Lines of fewer words stay wherever they are.
 LEAST_WORDS = 5
-#: Edits per character of the longer line that linked lines may be apart.
+#: Edits (words put in, left out or replaced) per word of the longer line that linked lines may be apart.
 MOST_EDITS = 0.2
 
 #: Shorter words count for nothing in a SimHash: most are common ones that unrelated lines share.
@@ -96,19 +96,24 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 
+def word_symbols(text: Column) -> Column:
+    """A text with one character for each word, one of 4096 by the word's hash."""
+    digits = F.transform(F.split(text, " "), lambda word: F.concat(F.lit("4"), F.substring(F.hex(F.xxhash64(word)), -3, 3)))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
+
+
 def verified_pairs(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, work: Workspace, most_edits: float) -> DataFrame:
-    """The pairs whose normalised lines are at most ``most_edits`` x the longer length edits apart."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    places = work.save(distinct.join(nodes, "node").select("node", "first.doc_id", "first.line"), "places")
-    texts = rows_with_ids(docs, work.save(places.select("doc_id").distinct(), "needed"), "doc_id")
-    texts = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(places, ["doc_id", "line"])
-    texts = work.save(texts.select("node", normalised(F.col("text")).alias("text")), "texts")
+    """The pairs of which the longer line's words, times ``most_edits``, are enough edits to get the other."""
+    nodes = work.save(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    docs, _ = split_by_ids(docs, distinct.join(nodes, "node").select("first.doc_id"), "doc_id")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).select(normalised(F.col("text")).alias("text"))
+    texts, _ = split_by_ids(lines.select(F.xxhash64("text").alias("node"), "text"), nodes, "node")
+    texts = texts.groupBy("node").agg(F.min("text").alias("text")).join(nodes, "node")
+    texts = work.save(texts.select("node", word_symbols(F.col("text")).alias("words")), "texts")
     for side in "ab":
-        pairs = pairs.join(texts.withColumnsRenamed({"node": side, "text": f"text_{side}"}), side)
-    lengths = F.length("text_a"), F.length("text_b")
-    most = F.floor(F.greatest(*lengths) * most_edits).cast("int")
-    close = F.abs(lengths[0] - lengths[1]) <= most
-    return pairs.where(close & (F.call_function("levenshtein", "text_a", "text_b", most) >= 0)).select("a", "b")
+        pairs = pairs.join(texts.withColumnsRenamed({"node": side, "words": f"words_{side}"}), side)
+    most = F.floor(F.greatest(F.length("words_a"), F.length("words_b")) * most_edits).cast("int")
+    return pairs.where(F.call_function("levenshtein", "words_a", "words_b", most) >= 0).select("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_edits: float = MOST_EDITS) -> DataFrame:
@@ -145,7 +150,9 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
     marked = work.save(marked.where("_dropped > 0"), "marked")
     left = F.filter(F.arrays_zip(F.split("text", "\n").alias("text"), F.col("_lines").alias("mark")), lambda x: ~x["mark"]["drop"])
     text = F.when(F.col("_dropped") > 0, F.array_join(F.transform(left, lambda x: x["text"]), "\n")).otherwise(F.col("text"))
-    found = docs.drop("n_dropped").join(marked, "doc_id", "left").withColumn("text", text)
+    changed, same = split_by_ids(docs.drop("n_dropped"), marked, "doc_id")
+    changed = changed.join(marked, "doc_id", "left").withColumn("text", text)
+    found = changed.drop("_lines").unionByName(same.withColumn("_dropped", F.lit(0).cast("long")))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = [column for column in docs.columns if column != "n_dropped"]

@@ -154,7 +154,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, np.nda
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     near, _ = split_by_ids(docs.select("doc_id", "text").where("text IS NOT NULL"), labels, "doc_id")
     labelled = work.save(near.join(labels, "doc_id"), "labelled")
-    counts = work.save(count_words(labelled), "counts")
+    counts = work.save(count_words(labelled).where(F.col("word").isNull() | (F.col("toxic") >= LEAST_DOCUMENTS)), "counts")
     totals = counts.where("word IS NULL").first()
     if not totals or not totals["toxic"]:
         return None

@@ -21,7 +21,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: A document with more tokens than this is over the limit.
 TOKEN_LIMIT = 1024
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 #: How byte-level vocabularies split a text before merging.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -28,7 +28,7 @@ from matchstats.operators.identity import earliest_name
 from matchstats.operators.rates import win_rates, wide_surface_profile
 from matchstats.operators.topk import top_k, top_k_per_group
 from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches, latest_matches
-from matchstats.sources.storage import materialize
+from matchstats.sources.storage import materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 
@@ -223,7 +223,7 @@ def participant_age_by_year(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def approx_players_by_season(deliveries: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_players_by_season(deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct players (HyperLogLog++) and exact match count per (season, surface)."""
     m = distinct_matches(deliveries).withColumn("season", F.year(match_date("tourney_date")))
     m = m.where(F.col("season").isNotNull() & F.col("surface").isNotNull())
@@ -292,7 +292,7 @@ def age_performance_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     }
     for name, df in tables.items():
         df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
-    return tables
+    return {"surface_spread": spread, **tables}
 
 
 def run_win_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +356,7 @@ def run_approx_players_by_season(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_age_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zero_filled_spread(read_match_results(spark, data_dir))
+    return age_performance_report(spark, data_dir, result_folder(spark, "age-performance"))["surface_spread"]
 
 
 def run_widest_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -301,6 +301,37 @@ def changed_surface_examples(preferences: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def head_to_head_by_surface(deliveries: DataFrame) -> DataFrame:
+    """Wins of either player in every pair that met, per surface and, with a null surface, in total.
+
+    ``player_a`` is the lower id. Surfaces count as delivered; matches of a player against the same id are left out.
+    """
+    a_won = F.col("winner_id") < F.col("loser_id")
+    met = distinct_matches(deliveries).where("winner_id != loser_id").groupBy(
+        F.least("winner_id", "loser_id").alias("player_a"), F.greatest("winner_id", "loser_id").alias("player_b"), "surface"
+    )
+    by_surface = met.agg(F.count_if(a_won).alias("wins_a"), F.count_if(~a_won).alias("wins_b"))
+    pair = F.explode(F.array(F.struct(F.col("surface"), F.lit(False).alias("total")), F.struct(F.lit(None).cast("string").alias("surface"), F.lit(True).alias("total"))))
+    rows = by_surface.select("player_a", "player_b", pair.alias("at"), "wins_a", "wins_b")
+    rows = rows.where("at.total OR at.surface IS NOT NULL").groupBy("player_a", "player_b", F.col("at.surface").alias("surface"))
+    return rows.agg(F.sum("wins_a").alias("wins_a"), F.sum("wins_b").alias("wins_b"))
+
+
+def run_head_to_head_by_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    return head_to_head_by_surface(read_match_results(spark, data_dir))
+
+
+HEAD_TO_HEAD_BY_SURFACE_SQL = f"""
+WITH {LATEST_CTE},
+met AS (SELECT least(winner_id, loser_id) AS player_a, greatest(winner_id, loser_id) AS player_b, surface,
+               CAST(winner_id < loser_id AS BIGINT) AS a_won FROM latest WHERE winner_id <> loser_id)
+SELECT player_a, player_b, surface, CAST(sum(a_won) AS BIGINT) AS wins_a, CAST(sum(1 - a_won) AS BIGINT) AS wins_b
+FROM met WHERE surface IS NOT NULL GROUP BY player_a, player_b, surface
+UNION ALL
+SELECT player_a, player_b, NULL, CAST(sum(a_won) AS BIGINT), CAST(sum(1 - a_won) AS BIGINT) FROM met GROUP BY player_a, player_b
+"""
+
+
 def run_player_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_display_name(read_match_results(spark, data_dir))
 

@@ -19,7 +19,7 @@ from matchstats.operators.quantiles import exact_median
 from matchstats.operators.rates import wide_surface_profile
 from matchstats.operators.topk import top_k
 from matchstats.plans.matches import LATEST_CTE, distinct_matches, latest_matches
-from matchstats.sources.storage import materialize
+from matchstats.sources.storage import materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 PROFILE_COLUMNS = [
@@ -290,7 +290,7 @@ def surface_specialism_report(spark: SparkSession, data_dir: str, out_dir: str)
     }
     for name, df in tables.items():
         df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
-    return tables
+    return {"player_profile": profile, **tables}
 
 
 def run_wins_losses_by_player_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def run_player_surface_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_surface_specialism_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sdi_profile(read_match_results(spark, data_dir))
+    return surface_specialism_report(spark, data_dir, result_folder(spark, "surface-specialism"))["player_profile"]
 
 
 def run_top_sdi_specialists(spark: SparkSession, data_dir: str) -> DataFrame:

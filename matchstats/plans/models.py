@@ -32,7 +32,7 @@ from matchstats.functions.columns import uses_history
 from matchstats.operators.career import career_positions
 from matchstats.operators.evaluation import binned_roc_auc, confusion_metrics, exact_roc_auc, roc_curve_points
 from matchstats.plans.features import encode_features, standardize, upset_features
-from matchstats.sources.storage import materialize
+from matchstats.sources.storage import materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 LOGISTIC = "Logistic Regression"
@@ -70,13 +70,15 @@ class ModelInputs:
         return self.frame.where(F.col("split") == "test")
 
 
-def model_inputs(deliveries: DataFrame) -> ModelInputs:
+def model_inputs(deliveries: DataFrame, before_date: bool = False) -> ModelInputs:
     """Build, scale and materialise the model rows of every ranked match.
 
+    With ``before_date`` the history features hold results of earlier dates only.
+
     The feature rows are read three times (category levels, scaling statistics
     and the scaled rows), so they are materialised once first.
     """
-    encoded = encode_features(materialize(upset_features(deliveries)))
+    encoded = encode_features(materialize(upset_features(deliveries, before_date)))
     scaled = standardize(encoded)
     frame = scaled.select(
         "match_id",
@@ -262,8 +264,12 @@ def model_comparison(inputs: ModelInputs) -> tuple[DataFrame, DataFrame]:
 
 
 def upset_prediction_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the whole upset job and write the comparison and the importances as CSV under ``out_dir``."""
-    table, importances = model_comparison(model_inputs(read_match_results(spark, data_dir)))
+    """Run the whole upset job and write the comparison and the importances as CSV under ``out_dir``.
+
+    No result of a match's own date is among its features.
+    """
+    table, importances = model_comparison(model_inputs(read_match_results(spark, data_dir), before_date=True))
+    table = materialize(table)
     table.write.mode("overwrite").option("header", True).csv(f"{out_dir}/model_comparison")
     importances.write.mode("overwrite").option("header", True).csv(f"{out_dir}/feature_importance")
     top_importances(importances).write.mode("overwrite").option("header", True).csv(f"{out_dir}/top_features")
@@ -319,4 +325,4 @@ def run_top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upset_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_comparison(_inputs(spark, data_dir))[0]
+    return upset_prediction_report(spark, data_dir, result_folder(spark, "upset-prediction"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -19,6 +22,19 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
+def result_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables that a job writes, under the session's checkpoint folder.
+
+    Where none is set, only a local session gets a temporary folder instead.
+    """
+    base = checkpoint_dir(spark.range(1))
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="matchstats-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 MATCH_RESULTS = "match_results"
 PLAYER_BIOS = "player_bios"
 TOURNAMENTS = "tournaments"
+DATA_FOLDER_FILES = "data_folder_files"
 
 # Declared schema of a delivered season result file, in the order the match table keeps.
 SEASON_FILE_DDL = (

@@ -53,8 +53,8 @@ def learn_profiles(texts: DataFrame, profile: int = PROFILE) -> pd.DataFrame:
 
     def count(batches):
         for batch in batches:
-            rows = batch.to_pandas()
-            for lang, own in rows.groupby("lang"):
+            parts = (batch.slice(start, 1_000).to_pandas() for start in range(0, batch.num_rows, 1_000))
+            for lang, own in (group for rows in parts for group in rows.groupby("lang")):
                 for group in groups_by_size(own["text"].tolist(), GROUP_CHARS):
                     grams, counts = np.unique(ngrams(" ".join(group)), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
@@ -102,7 +102,7 @@ def identify_languages(docs: DataFrame, profiles: pd.DataFrame, profile: int = P
 
     def identify(batches):
         for batch in batches:
-            found = [shared.value.identify(text) for text in batch.column("text").to_pylist()]
+            found = [shared.value.identify(text.as_py()) for text in batch.column("text")]
             added = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
 

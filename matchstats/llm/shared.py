@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
 #: Words of 64 bits in the bit filter that ``split_by_ids`` broadcasts: at most this many small rows.
 FILTER_WORDS = 1 << 18
 
@@ -42,7 +43,13 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(self.path(name))
+        """Compute ``df`` now; Python steps in it get small batches, as rows may hold long texts."""
+        before = self.spark.conf.get(BATCH_SETTING)
+        self.spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+        try:
+            df.write.parquet(self.path(name))
+        finally:
+            self.spark.conf.set(BATCH_SETTING, before)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:

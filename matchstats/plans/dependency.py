@@ -267,17 +267,29 @@ def approx_sdi_quantiles(profile: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
+EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+"""Exported text keeps outer spaces, and a quote inside a value is doubled."""
+
+
 def export_player_profile(profile: DataFrame, path: str) -> None:
     """Write the profile as one CSV with a header, highest SDI first, replacing earlier output."""
     (
         profile.select(*PROFILE_COLUMNS)
         .orderBy(F.col("SDI").desc(), "player_id", "player_name")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**EXPORT_FORMAT)
         .csv(path)
     )
 
 
+def read_player_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an exported profile, each value as it was written."""
+    kinds = {"player_id": "long", "player_name": "string", "total_matches": "long", "best_surface": "string"}
+    kinds |= {c: "long" for c in PROFILE_COLUMNS if c.startswith("matches_")}
+    schema = ", ".join(f"{c} {kinds.get(c, 'double')}" for c in PROFILE_COLUMNS)
+    return spark.read.schema(schema).options(**EXPORT_FORMAT).csv(path)
+
+
 def surface_specialism_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run the whole job: export the profile and write leaderboards and the yearly trend."""
     deliveries = latest_matches(read_match_results(spark, data_dir))
@@ -305,6 +317,12 @@ def run_surface_specialism_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_specialism_report(spark, data_dir, result_folder(spark, "surface-specialism"))["player_profile"]
 
 
+def run_sdi_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = result_folder(spark, "player-profile")
+    export_player_profile(sdi_profile(read_match_results(spark, data_dir)), path)
+    return read_player_profile(spark, path)
+
+
 def run_top_sdi_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_sdi_specialists(sdi_profile(read_match_results(spark, data_dir)))
 
@@ -430,6 +448,8 @@ SELECT CAST(row_number() OVER (ORDER BY SDI DESC, player_id, player_name) AS INT
 FROM profile ORDER BY SDI DESC, player_id, player_name LIMIT 10
 """
 
+SDI_PROFILE_EXPORT_SQL = SURFACE_SPECIALISM_JOB_SQL
+
 TOP_ALL_COURT_SQL = f"""
 WITH {_PROFILE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY SDI, player_id, player_name) AS INTEGER) AS rank,

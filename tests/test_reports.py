@@ -37,3 +37,16 @@ def test_drill_down_by_name(deliveries):
     ids = reports.drill_down_ids(deliveries, [top["player_name"]]).collect()
     assert top["player_id"] in {r["player_id"] for r in ids}
     assert reports.drill_down_ids(deliveries, ["No Such Player"]).count() == 0
+
+
+def test_exported_profile_keeps_every_value(spark, scratch_dir):
+    from matchstats.plans.dependency import PROFILE_COLUMNS, export_player_profile, read_player_profile
+
+    # Made-up names with what delimited text can lose.
+    names = [" Ann Lee ", 'Jo "Ace" Ray', "Díaz, Eva", "a\\b"]
+    numbers = {c: (0.1 + 0.2 if c in ("SDI", "surface_advantage", "overall_win_rate") or c.startswith("win_rate") else 7) for c in PROFILE_COLUMNS}
+    rows = [numbers | {"player_id": k, "player_name": name, "best_surface": "Clay", "SDI": k / 7} for k, name in enumerate(names)]
+    profile = spark.createDataFrame([tuple(r[c] for c in PROFILE_COLUMNS) for r in rows], list(PROFILE_COLUMNS))
+    export_player_profile(profile, f"{scratch_dir}/profile")
+    found = read_player_profile(spark, f"{scratch_dir}/profile").collect()
+    assert [tuple(r) for r in found] == [tuple(r[c] for c in PROFILE_COLUMNS) for r in reversed(rows)]

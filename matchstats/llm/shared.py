@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
+#: Batches that Python steps get: a long text may stand in a thousand neighbouring rows.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 #: Words of 64 bits in the bit filter that ``split_by_ids`` broadcasts: at most this many small rows.
 FILTER_WORDS = 1 << 18
 
@@ -44,12 +45,14 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` now; Python steps in it get small batches, as rows may hold long texts."""
-        before = self.spark.conf.get(BATCH_SETTING)
-        self.spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+        before = {setting: self.spark.conf.get(setting) for setting in BATCHES}
         try:
+            for setting, value in BATCHES.items():
+                self.spark.conf.set(setting, value)
             df.write.parquet(self.path(name))
         finally:
-            self.spark.conf.set(BATCH_SETTING, before)
+            for setting, value in before.items():
+                self.spark.conf.set(setting, value)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def drop(self, *names: str) -> None:

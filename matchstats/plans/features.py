@@ -65,8 +65,6 @@ NUMERIC_FEATURES = (
 """Numeric upset features, in model-input order."""
 CATEGORICAL_FEATURES = ("surface", "tourney_level")
 """Columns encoded as 0/1 indicators, in model-input order."""
-MAX_LEVELS = 64
-"""Most distinct values a categorical feature may hold."""
 
 HISTORY_COLUMNS = ["match_id", "player_id", "date", "surface", "won", "form", "surface_wr"]
 UPSET_COLUMNS = ["match_id", "date", "year", "surface", "round", "tourney_level", *NUMERIC_FEATURES, "upset"]
@@ -113,7 +111,7 @@ def with_history(rows: DataFrame) -> DataFrame:
     with_form = trailing.withColumn(
         "form", F.when(F.col("trail_rows") >= FORM_MIN_MATCHES, F.col("trail_sum") / F.col("trail_rows"))
     )
-    running = running_totals(with_form, ["player_id", "surface"], "date", "match_id", ["won"], block=ID_BLOCK)
+    running = running_totals(with_form, ["player_id", "surface"], "date", "match_id", ["won"], block=ID_BLOCK, totals_of=rows)
     with_rate = running.withColumn(
         "surface_wr",
         F.when(F.col("prev_rows") >= SURFACE_MIN_MATCHES, F.col("prev_won") / F.col("prev_rows")).otherwise(
@@ -268,10 +266,13 @@ def upset_feature_drift(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EncodedFeatures:
-    """Model inputs (``match_id``, ``date``, ``split``, ``features`` array, ``upset``) and position names."""
+    """Model inputs (``match_id``, ``date``, ``split``, ``features`` array, ``upset``).
+
+    ``names`` has a row (``position``, ``feature``) for each place in the array.
+    """
 
     frame: DataFrame
-    names: tuple[str, ...]
+    names: DataFrame
 
 
 def split_column(year: str = "year") -> Column:
@@ -279,61 +280,53 @@ def split_column(year: str = "year") -> Column:
     return F.when(F.col(year) < TEST_FROM_YEAR, F.lit("train")).otherwise(F.lit("test"))
 
 
-def fit_indicator_levels(
-    train: DataFrame, columns=CATEGORICAL_FEATURES, max_levels: int = MAX_LEVELS
-) -> dict[str, list[str]]:
-    """Sorted distinct non-null training values of each categorical column, first one dropped.
-
-    The distinct values of a categorical column are a handful (surfaces, event
-    levels), so bringing them to the driver to name output columns is cheap. At
-    most ``max_levels`` are accepted: more means the column is not a category and
-    the job stops instead of pulling an unbounded list to the driver.
-    """
-    levels = {}
-    for c in columns:
-        found = train.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()
-        if len(found) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} distinct values; it cannot be encoded as indicators")
-        levels[c] = sorted(r[0] for r in found)[1:]
-    return levels
+def indicator_levels(train: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:
+    """One row with an array ``<column>_levels`` each: the sorted non-null training values but the first."""
+    return train.agg(
+        *[F.filter(F.array_sort(F.collect_set(c)), lambda _, i: i > 0).alias(f"{c}_levels") for c in columns]
+    )
 
 
 def encode_features(features: DataFrame) -> EncodedFeatures:
-    """Numeric features plus 0/1 indicators fitted on the training seasons, as one array."""
+    """Numeric features plus 0/1 indicators fitted on the training seasons, as one array.
+
+    The row of levels is attached to the matches, so a category may have any
+    number of values and none of them is listed in the plan.
+    """
     with_split = features.withColumn("split", split_column())
-    levels = fit_indicator_levels(with_split.where(F.col("split") == "train"))
-    names = list(NUMERIC_FEATURES)
-    values = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
-    for c in CATEGORICAL_FEATURES:
-        for v in levels[c]:
-            names.append(f"{c}_{v}")
-            values.append(F.when(F.col(c) == v, 1.0).otherwise(0.0))
-    frame = with_split.select("match_id", "date", "split", F.array(*values).alias("features"), "upset")
-    return EncodedFeatures(frame, tuple(names))
+    levels = materialize(indicator_levels(with_split.where(F.col("split") == "train")))
+
+    def indicators(c: str) -> Column:
+        return F.transform(f"{c}_levels", lambda level: F.when(F.col(c) == level, 1.0).otherwise(0.0))
+
+    def labels(c: str) -> Column:
+        return F.transform(f"{c}_levels", lambda level: F.concat(F.lit(f"{c}_"), level))
+
+    numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
+    values = F.concat(numeric, *map(indicators, CATEGORICAL_FEATURES))
+    frame = with_split.crossJoin(F.broadcast(levels))
+    frame = frame.select("match_id", "date", "split", values.alias("features"), "upset")
+    names = F.concat(F.array(*map(F.lit, NUMERIC_FEATURES)), *map(labels, CATEGORICAL_FEATURES))
+    return EncodedFeatures(frame, levels.select(F.posexplode(names).alias("position", "feature")))
 
 
 def standardize(encoded: EncodedFeatures, column: str = "features", out: str = "scaled") -> DataFrame:
     """Scale each position by the training rows' mean and population deviation.
 
-    The statistics are one aggregate row (two numbers per position); positions
-    with zero deviation are only centred.
+    The statistics are one row (two numbers per position), attached to the
+    matches; positions with zero deviation are only centred.
     """
-    n = len(encoded.names)
     frame = encoded.frame
-    stats = (
-        frame.where(F.col("split") == "train")
-        .agg(
-            *[F.avg(F.col(column)[i]).alias(f"m{i}") for i in range(n)],
-            *[F.stddev_pop(F.col(column)[i]).alias(f"s{i}") for i in range(n)],
-        )
-        .first()
-    )
-    scaled = []
-    for i in range(n):
-        mean, sd = stats[f"m{i}"] or 0.0, stats[f"s{i}"] or 0.0
-        centred = F.col(column)[i] - F.lit(mean)
-        scaled.append(centred / F.lit(sd) if sd > 0 else centred)
-    return frame.withColumn(out, F.array(*scaled))
+    positions = frame.where(F.col("split") == "train").select(F.posexplode(column).alias("position", "x"))
+    per_position = positions.groupBy("position").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+    stats = per_position.agg(F.array_sort(F.collect_list(F.struct("position", "mean", "sd"))).alias("_stats"))
+
+    def scale(x: Column, i: Column) -> Column:
+        own = F.get("_stats", i)
+        centred = x - F.coalesce(own["mean"], F.lit(0.0))
+        return F.when(own["sd"] > 0, centred / own["sd"]).otherwise(centred)
+
+    return frame.crossJoin(F.broadcast(stats)).withColumn(out, F.transform(column, scale)).drop("_stats")
 
 
 def run_player_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,11 +55,11 @@ class ModelInputs:
     """Materialised model rows and the names of the feature positions.
 
     ``frame`` holds match_id, date, split, features (vector), scaled (vector),
-    label (double) and upset (int).
+    label (double) and upset (int); ``names`` holds (position, feature).
     """
 
     frame: DataFrame
-    names: tuple[str, ...]
+    names: DataFrame
 
     @property
     def train(self) -> DataFrame:
@@ -225,9 +225,8 @@ def forest_importances(inputs: ModelInputs, forest=None) -> DataFrame:
     """
     forest = forest or fit(FOREST, inputs.train)
     values = forest.featureImportances.toArray().tolist()
-    spark = inputs.frame.sparkSession
-    rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(inputs.names, values))]
-    imp = spark.createDataFrame(rows, "position int, feature string, importance double")
+    imp = inputs.frame.sparkSession.createDataFrame(list(enumerate(values)), "position int, importance double")
+    imp = inputs.names.join(imp, "position")
     ranked = imp.orderBy(F.col("importance").desc(), "position").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "position")).cast("int")
     )

@@ -2,13 +2,9 @@
 
 Every section of a report is an ordinary result DataFrame. :func:`long_form`
 turns each into rows of (section, key, metric, value) with ``unpivot``, and the
-sections are unioned, so the whole report is one lazy plan whose size is set
-by the number of brackets, surfaces, seasons and named players, not by the
-number of matches. :func:`print_report` brings that bounded table to the
-driver only to print it.
-
-Named-player drill-downs take a list of display names (exact match, an unknown
-name gives no rows). Without a list they follow the most active players.
+sections are unioned, so the whole report is one lazy plan. The sections of
+single players cover every player, or those with one of the given display names
+(exact match, an unknown name gives no rows).
 """
 
 from __future__ import annotations
@@ -24,8 +20,11 @@ from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
 REPORT_COLUMNS = ["section_order", "section", "key", "metric", "value"]
-DEFAULT_DRILL_DOWN = 3
-"""Most active players drilled into when no names are given."""
+PLAYER_SECTIONS = (
+    "player_career_summary", "player_surface_record", "player_specialization_trend", "career_surface_shifts",
+    "player_trajectory", "player_age_record", "year_over_year_change", "wins_losses_by_surface", "grand_slam_record",
+)
+"""Sections with rows for single players; the size of the others doesn't depend on the number of players."""
 
 
 def long_form(order: int, section: str, df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -44,14 +43,20 @@ def select_players(rows: DataFrame, names: Sequence[str], name_col: str = "playe
     return rows.where(F.col(name_col).isin(*names))
 
 
-def drill_down_ids(deliveries: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """Player ids to drill into: those displayed under ``names``, else the most active players."""
-    if names:
-        return select_players(careers.player_display_name(deliveries), names).select("player_id", "player_name")
-    return careers.most_active_players(deliveries, DEFAULT_DRILL_DOWN).select("player_id", "player_name")
+def drill_down_ids(deliveries: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Ids and names of the players displayed under ``names``."""
+    return select_players(careers.player_display_name(deliveries), names).select("player_id", "player_name")
 
 
-def _report(sections: list[tuple[str, DataFrame, Sequence[str], Sequence[str]]]) -> DataFrame:
+def _report(
+    sections: list[tuple[str, DataFrame, Sequence[str], Sequence[str]]], deliveries: DataFrame, names: Sequence[str] | None
+) -> DataFrame:
+    if names is not None:
+        players = materialize(drill_down_ids(deliveries, names)).select("player_id")
+        sections = [
+            (name, df.join(players, "player_id", "left_semi") if name in PLAYER_SECTIONS else df, keys, metrics)
+            for name, df, keys, metrics in sections
+        ]
     parts = [long_form(i, name, df, keys, metrics) for i, (name, df, keys, metrics) in enumerate(sections, start=1)]
     out = parts[0]
     for p in parts[1:]:
@@ -64,9 +69,6 @@ def age_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> Data
     deliveries = latest_matches(deliveries)
     record = materialize(age.age_surface_record(deliveries))
     whole = materialize(age.win_rate_by_whole_age(deliveries))
-    players = materialize(drill_down_ids(deliveries, names))
-    trajectory = careers.player_trajectory(deliveries).join(players, "player_id", "left_semi")
-    by_age = careers.player_age_record(deliveries).join(players, "player_id", "left_semi")
     return _report(
         [
             ("win_rate_by_age", age.win_rate_by_age(deliveries), ["age_bracket", "surface"], ["matches", "win_rate"]),
@@ -90,9 +92,45 @@ def age_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> Data
                 ["age_bracket"],
                 ["avg_specialization", "avg_range", "n_players"],
             ),
-            ("player_trajectory", trajectory, ["player_id", "season", "surface"], ["matches", "win_rate"]),
-            ("player_age_record", by_age, ["player_id", "age_bracket", "surface"], ["matches", "win_rate"]),
-        ]
+            (
+                "player_career_summary",
+                careers.player_career_summary(deliveries),
+                ["player_id", "player_name"],
+                ["total_matches", "min_age", "max_age", "first_season", "last_season"],
+            ),
+            (
+                "player_surface_record",
+                careers.player_surface_record(deliveries),
+                ["player_id", "player_name", "surface"],
+                ["matches", "wins", "win_rate"],
+            ),
+            (
+                "player_specialization_trend",
+                careers.player_specialization_trend(deliveries),
+                ["player_id", "age_bracket", "best_surface", "worst_surface"],
+                ["total_matches", "dev", "range"],
+            ),
+            (
+                "career_surface_shifts",
+                careers.career_surface_shifts(deliveries),
+                ["player_id", "age_bracket", "best_surface"],
+                ["total_matches", "best_rate"],
+            ),
+            (
+                "player_trajectory",
+                careers.player_trajectory(deliveries),
+                ["player_id", "season", "surface"],
+                ["matches", "win_rate"],
+            ),
+            (
+                "player_age_record",
+                careers.player_age_record(deliveries),
+                ["player_id", "age_bracket", "surface"],
+                ["matches", "win_rate"],
+            ),
+        ],
+        deliveries,
+        names,
     )
 
 
@@ -103,8 +141,7 @@ def career_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> D
     improvement = materialize(careers.career_half_improvement(deliveries))
     spread = materialize(careers.gated_spread(deliveries))
     preferences = materialize(careers.preference_development(deliveries))
-    players = materialize(drill_down_ids(deliveries, names))
-    majors = careers.grand_slam_record(deliveries).join(players, "player_id", "left_semi")
+    trajectory = materialize(careers.player_trajectory(deliveries))
     return _report(
         [
             ("cohort_surface_record", cohorts, ["cohort", "surface"], ["matches", "wins", "win_rate"]),
@@ -132,14 +169,29 @@ def career_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> D
                 ["rank", "player_id", "player_name", "early_best", "later_best"],
                 ["changed"],
             ),
-            ("grand_slam_record", majors, ["player_id", "surface"], ["wins", "losses"]),
-        ]
+            ("player_trajectory", trajectory, ["player_id", "season", "surface"], ["matches", "win_rate"]),
+            (
+                "year_over_year_change",
+                careers.year_over_year_change(trajectory),
+                ["player_id", "surface", "prev_season", "season"],
+                ["change"],
+            ),
+            ("wins_losses_by_surface", careers.wins_losses_by_surface(deliveries), ["player_id", "surface"], ["wins", "losses"]),
+            ("grand_slam_record", careers.grand_slam_record(deliveries), ["player_id", "surface"], ["wins", "losses"]),
+        ],
+        deliveries,
+        names,
     )
 
 
-def print_report(report: DataFrame) -> None:
-    """Print a report section by section (the report is small: bounded by its keys, not by the matches)."""
+def print_report(report: DataFrame, players: bool = False) -> None:
+    """Print a report section by section.
+
+    Only with ``players`` are the sections of single players printed too; ask for
+    them where the report was made for a few names.
+    """
     current = None
+    report = report if players else report.where(~F.col("section").isin(*PLAYER_SECTIONS))
     for row in report.orderBy("section_order", "key", "metric").collect():
         if row["section"] != current:
             current = row["section"]

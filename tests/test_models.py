@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchstats.plans import features, models
 from matchstats.sources.tables import read_match_results
@@ -17,6 +18,23 @@ def inputs(spark, small_dir):
     return models.model_inputs(read_match_results(spark, small_dir))
 
 
+def names_of(encoded):
+    return [r["feature"] for r in encoded.names.orderBy("position").collect()]
+
+
+def test_categories_may_have_any_number_of_values(spark, small_dir):
+    rows = features.upset_features(read_match_results(spark, small_dir))
+    many = rows.withColumn("tourney_level", F.format_string("L%03d", F.pmod("match_id", F.lit(100))))
+    encoded = features.encode_features(many)
+    train = {r[0] for r in many.where(F.col("year") < features.TEST_FROM_YEAR).select("tourney_level").distinct().collect()}
+    assert len(train) > 64
+    names = names_of(encoded)
+    assert names[-len(train) + 1 :] == [f"tourney_level_{v}" for v in sorted(train)[1:]]
+    for r in encoded.frame.join(many.select("match_id", "tourney_level"), "match_id").limit(50).collect():
+        marked = {n for n, x in zip(names, r["features"]) if n.startswith("tourney_level_") and x}
+        assert marked == {f"tourney_level_{r['tourney_level']}"} & set(names)
+
+
 def test_encoding_and_scaling_match_numpy(spark, small_dir, upsets):
     enc = features.encode_features(features.upset_features(read_match_results(spark, small_dir)))
     scaled = features.standardize(enc).toPandas().sort_values("match_id")
@@ -24,7 +42,7 @@ def test_encoding_and_scaling_match_numpy(spark, small_dir, upsets):
     expected_names = list(features.NUMERIC_FEATURES)
     for c in features.CATEGORICAL_FEATURES:
         expected_names += [f"{c}_{v}" for v in sorted(train[c].dropna().unique())[1:]]
-    assert list(enc.names) == expected_names
+    assert names_of(enc) == expected_names
 
     u = upsets.sort_values("match_id").reset_index(drop=True)
     cols = [u[c].astype(float).to_numpy() for c in features.NUMERIC_FEATURES]
@@ -67,8 +85,8 @@ def test_model_laws(inputs, name):
 
 def test_feature_importance_laws(inputs):
     imp = models.forest_importances(inputs).toPandas()
-    assert list(imp["rank"]) == list(range(1, len(inputs.names) + 1))
-    assert set(imp["feature"]) == set(inputs.names)
+    assert list(imp["rank"]) == list(range(1, len(names_of(inputs)) + 1))
+    assert set(imp["feature"]) == set(names_of(inputs))
     assert (imp["importance"] >= 0).all()
     assert imp["importance"].sum() == pytest.approx(1.0)
     assert imp.loc[imp["feature"] == "form_diff", "uses_history"].item()

@@ -32,6 +32,17 @@ def test_career_study_sections_match_queries(deliveries):
     assert got[("", "n_changed")] == want["n_changed"]
 
 
+def test_player_sections_cover_all_players_or_the_named_ones(deliveries):
+    everyone = {r["player_id"]: r for r in careers.player_career_summary(deliveries).collect()}
+    got = _section(reports.age_study(deliveries), "player_career_summary")
+    assert len(got) == 5 * len(everyone)
+    name = careers.most_active_players(deliveries, 1).first()["player_name"]
+    named = _section(reports.age_study(deliveries, [name]), "player_career_summary")
+    ids = {r["player_id"] for r in reports.drill_down_ids(deliveries, [name]).collect()}
+    assert {k for k, _ in named} == {f"player_id={i}; player_name={everyone[i]['player_name']}" for i in ids}
+    assert named.items() <= got.items()
+
+
 def test_drill_down_by_name(deliveries):
     top = careers.most_active_players(deliveries, 1).first()
     ids = reports.drill_down_ids(deliveries, [top["player_name"]]).collect()

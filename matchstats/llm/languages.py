@@ -110,8 +110,14 @@ def identify_languages(docs: DataFrame, profiles: pd.DataFrame, profile: int = P
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with profiles learned from their own labels."""
-    found = identify_languages(docs, learn_profiles(docs.where(fold() != 0)))
+    """The documents whose language can be told, with profiles learned from their own labels.
+
+    Where the labels give no profile, all documents with a letter stay.
+    """
+    profiles = learn_profiles(docs.where(fold() != 0))
+    if profiles.empty:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, profiles)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

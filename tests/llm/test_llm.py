@@ -16,7 +16,7 @@ import tokenizers
 from matchstats.llm import archives, main_text, piece_coding, token_counts
 from matchstats.llm.components import connected_components
 from matchstats.llm.decontaminate import contamination_report, drop_contaminated, find_benchmark_passages
-from matchstats.llm.languages import fold, identify_languages, learn_profiles
+from matchstats.llm.languages import fold, identify_languages, keep_identified, learn_profiles
 from matchstats.llm.shared import Workspace
 from matchstats.llm.similar_documents import keep_one_of_each_group, link_similar_documents
 from matchstats.llm.similar_lines import drop_repeated_lines
@@ -145,6 +145,12 @@ def test_languages_of_held_out_documents(spark, sf_dir, odd_docs, no_docs):
     assert {r.lang_pred for r in identify_languages(odd_docs, learn_profiles(no_docs)).collect()} == {"und"}
 
 
+def test_documents_without_labels_stay(spark):
+    texts = ["a clean text", "日本語", " 12 !", "", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [0, 1]
+
+
 def test_repeated_lines(spark, odd_docs, no_docs):
     line = "the quick brown animal jumps over seventeen sleeping friends tonight"
     texts = [f"{line}\nshort one\n", f"short one\n{line.upper()}!", f"{line} again", "another sentence without anything shared whatsoever", None]

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -159,7 +160,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     Items of fewer than ``window`` words are left out here: phrases that short also
     occur in texts that never saw the benchmark.
     """
-    words = F.regexp_count("text", F.lit(WORD.pattern))
+    words = F.regexp_count(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD.pattern))
     found = find_benchmark_passages(docs, benchmark.where(words >= window), window)
     return found.where("n_hit = 0").select(*docs.columns)
 

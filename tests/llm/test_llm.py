@@ -113,6 +113,13 @@ def test_decontamination_of_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, no_items).columns == odd_docs.columns
 
 
+def test_items_in_capitals_count_as_words(spark):
+    item = "NASA SENT A PROBE TO MARS AND I SAW IT"
+    docs = spark.createDataFrame([(0, f"They say {item.lower()} today"), (1, "nothing of it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("b", item)], "item_id string, text string")
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_tokens_match_the_libraries(spark, odd_docs, no_docs):
     rng = np.random.default_rng(5)
     parts = [" ", "  ", "ab", "é", "\n", "'ll", "ing", "▁", "12", "日", "<s>", "\t", "the", "."]

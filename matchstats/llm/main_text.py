@@ -24,6 +24,8 @@ BLOCKS = set(
 )
 #: Elements whose content is no text of the page.
 UNSEEN = set("script style noscript template head title svg math iframe object textarea button select canvas audio video".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Open elements that end where one of the given elements begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -71,7 +73,11 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in UNSEEN:
+        if tag == "body" and "head" in self.unseen and "template" not in self.unseen:
+            self.unseen.clear()
+        elif self.unseen == ["head"] and tag not in IN_HEAD:
+            self.unseen.clear()
+        if tag in UNSEEN or self.unseen and tag in BLOCKS - VOID:
             self.unseen.append(tag)
         elif tag == "a":
             self.links += 1
@@ -95,15 +101,22 @@ class Page(HTMLParser):
         self.open.append((tag, len(self.tags) - 1))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.unseen:
+            while self.unseen.pop() != tag:
+                pass
+            return
+        if self.unseen and tag in BLOCKS and any(name == tag for name, _ in self.open):
+            self.unseen.clear()  # an element around the unseen one ends, and so does that one
         if self.unseen:
-            if tag in self.unseen:
-                del self.unseen[self.unseen.index(tag) :]
-        elif tag == "a":
+            return
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.unseen == ["head"] and data.strip():
+            self.unseen.clear()
         if not self.unseen:
             self.text.append(data)
             self.linked += len(data) if self.links else 0

@@ -238,6 +238,21 @@ def test_main_text(spark, sf_dir):
     assert main_text.fit_extractor(made.where("html IS NULL")) is None
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<html><head><title>t</title><meta x><body><p>one<p>two", ["one", "two"]),
+        ("<head><title>t</title><style>s</style><p>one", ["one"]),
+        ("<head><title>t</title>one", ["one"]),
+        ("<head><noscript><img src=x></noscript><title>t</title></head><p>one", ["one"]),
+        ("<div><button>b<div>c</div></div><p>one", ["one"]),
+        ("<div><object><p>b</div><p>one</p><div><noscript>n</noscript>two</div>", ["one", "two"]),
+    ],
+)
+def test_unseen_elements_without_end_tag(html, blocks):
+    assert [text for _, text, _ in main_text.Page(html).blocks] == blocks
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 

@@ -20,8 +20,8 @@ from matchstats.llm.words import hash_words, join_hashes, text_slices
 
 #: Beginnings of words, in bytes, that count besides whole words.
 STEMS = (6, 5, 4)
-#: A word or stem is evidence if this share of the toxic documents has it, and no fewer than so many.
-LEAST_SHARE, LEAST_DOCUMENTS = 0.01, 3
+#: A word or stem is evidence if so many toxic documents have it, however many others there are.
+LEAST_DOCUMENTS = 3
 #: So many words and stems are kept at most, those of most toxic documents.
 MOST_WORDS = 100_000
 #: Share of toxic ones among the documents with a word, per level of evidence.
@@ -159,8 +159,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, np.nda
     if not totals or not totals["toxic"]:
         return None
     share = F.col("toxic") / (F.col("toxic") + F.col("other") + 1)
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * totals["toxic"])
-    known = counts.where(F.col("word").isNotNull() & (F.col("toxic") >= least)).select("word", "toxic", share.alias("share"))
+    known = counts.where("word IS NOT NULL").select("word", "toxic", share.alias("share"))
     known = known.where(F.col("share") >= float(LEVELS[0])).orderBy(F.desc("toxic"), "word").limit(MOST_WORDS).toArrow()
     evidence = Evidence(known["word"].to_numpy().view(np.uint64), known["share"].to_numpy())
 

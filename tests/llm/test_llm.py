@@ -206,6 +206,20 @@ def test_toxic_spans_and_scores(spark, odd_docs, no_docs):
     assert score_toxicity(odd_docs, None).count() == odd_docs.count()
 
 
+def test_toxic_words_of_a_small_language(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for k in range(6_000):
+        small, toxic = k % 240 < 2, k % 2 == 0
+        words = [f"{'palabra' if small else 'word'}{i}" for i in rng.integers(0, 50, 12)]
+        if toxic:
+            words[5] = "bobazo" if small else "dimwit"
+        rows.append((k, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs, learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))).collect()
+    assert all((r.score >= 0.5) == (r.toxic == 1) for r in found)
+
+
 def test_arc_versions_lengths_and_revisits(spark, scratch_dir):
     page = b"HTTP/1.1 200 OK\r\nX-Capture-Number: %d\r\n\r\n<p>\r\n\r\nWARC/1.1\r\n\xff"
     version = b"1 0 x\nURL IP-address Archive-date Content-type Archive-length\n"

@@ -60,18 +60,20 @@ def simhash(text: Column, n_words: Column) -> Column:
 
 
 def hash_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """All lines as (doc_id, line, node, sign); ``node`` is null for lines that always stay.
+    """All lines as (doc_id, row, line, node, sign); ``node`` is null for lines that always stay.
+
+    ``row`` tells documents with the same id and different texts apart.
 
     ``node`` is a 64-bit hash of the normalised line, so two of n different lines share one
     with a probability of about n^2 / 2^65.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("doc_id", "line", normalised(F.col("text")).alias("text"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.select("doc_id", "row", "line", normalised(F.col("text")).alias("text"))
     n_words = (F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1).alias("n_words")
     lines = lines.select("*", F.when(F.length("text") > 0, n_words).otherwise(0).alias("n_words"))
     kept = F.col("n_words") >= least_words
     return lines.select(
-        "doc_id", "line", F.when(kept, F.xxhash64("text")).alias("node"), F.when(kept, simhash(F.col("text"), F.col("n_words"))).alias("sign")
+        "doc_id", "row", "line", F.when(kept, F.xxhash64("text")).alias("node"), F.when(kept, simhash(F.col("text"), F.col("n_words"))).alias("sign")
     )
 
 
@@ -120,6 +122,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
     """The documents with ``text`` rid of repeated lines, and ``n_dropped``, the number of lines dropped.
 
     Of each group of linked lines, the occurrence with the smallest (doc_id, line number) stays.
+    Rows that agree in doc_id and text are one document: all of them lose the same lines.
     Lines of fewer than ``least_words`` words stay, blank ones too. Null and empty texts come back
     as they are. A text may lose all its lines and is then empty. ``n_chars``, if there, is the new
     length. Other columns stay; an earlier ``n_dropped`` is replaced.
@@ -128,7 +131,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
     texts = docs.select("doc_id", "text")
     lines = work.save(hash_lines(texts, least_words), "lines")
     distinct = lines.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.min("sign").alias("sign"), F.count("*").alias("n")
+        F.min(F.struct("doc_id", "line", "row")).alias("first"), F.min("sign").alias("sign"), F.count("*").alias("n")
     )
     distinct = work.save(distinct, "distinct")
     pairs = work.save(candidate_pairs(distinct), "pairs")
@@ -142,17 +145,16 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
     stays = work.save(grouped.union(alone), "stays")
 
     marked = lines.join(stays, "node", "left").select(
-        "doc_id", "line", F.coalesce(F.struct("doc_id", "line") != F.col("stays"), F.lit(False)).alias("drop")
-    )
-    marked = marked.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("line", "drop"))).alias("_lines"), F.count_if("drop").alias("_dropped")
+        "doc_id", "row", "line", F.coalesce(F.struct("doc_id", "line", "row") != F.col("stays"), F.lit(False)).alias("drop")
     )
+    marked = marked.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set(F.struct("line", "drop"))).alias("_lines"))
+    marked = marked.withColumn("_dropped", F.size(F.filter("_lines", lambda x: x["drop"])).cast("long"))
     marked = work.save(marked.where("_dropped > 0"), "marked")
     left = F.filter(F.arrays_zip(F.split("text", "\n").alias("text"), F.col("_lines").alias("mark")), lambda x: ~x["mark"]["drop"])
     text = F.when(F.col("_dropped") > 0, F.array_join(F.transform(left, lambda x: x["text"]), "\n")).otherwise(F.col("text"))
     changed, same = split_by_ids(docs.drop("n_dropped"), marked, "doc_id")
-    changed = changed.join(marked, "doc_id", "left").withColumn("text", text)
-    found = changed.drop("_lines").unionByName(same.withColumn("_dropped", F.lit(0).cast("long")))
+    changed = changed.withColumn("_row", F.xxhash64("text")).join(marked, ["doc_id", "_row"], "left").withColumn("text", text)
+    found = changed.drop("_lines", "_row").unionByName(same.withColumn("_dropped", F.lit(0).cast("long")))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = [column for column in docs.columns if column != "n_dropped"]

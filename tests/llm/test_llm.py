@@ -170,6 +170,15 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_of_repeated_rows(spark):
+    repeated = "the quick brown animal jumps over seventeen sleeping friends"
+    unique = "another sentence without anything shared whatsoever"
+    other = "completely different words stand inside this paragraph"
+    rows = [(1, repeated), (2, f"{repeated}\n{unique}"), (2, f"{repeated}\n{unique}"), (2, f"{other}\n{repeated}")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in found) == [(1, repeated, 0), (2, unique, 1), (2, unique, 1), (2, other, 1)]
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))

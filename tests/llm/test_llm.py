@@ -179,6 +179,41 @@ def test_lines_of_repeated_rows(spark):
     assert sorted((r.doc_id, r.text, r.n_dropped) for r in found) == [(1, repeated, 0), (2, unique, 1), (2, unique, 1), (2, other, 1)]
 
 
+def lines_left(spark, lines):
+    """The numbers of the lines that stay, each line being a document of its own."""
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {r.doc_id for r in drop_repeated_lines(docs).where("n_dropped = 0").collect()}
+
+
+def test_lines_with_up_to_a_fifth_of_changed_words(spark):
+    rng = np.random.default_rng(8)
+    lines, originals = [], set()
+    for k in range(300):
+        n = int(rng.choice([5, 9, 17, 20, 95, 97, 193, 400]))
+        words = [f"w{i}" for i in rng.zipf(1.3, n) % 50_000]
+        originals.add(len(lines))
+        lines.append(" ".join(words))
+        for percent in (1, 5, 10, 20):
+            edited = list(words)
+            for place in sorted(rng.choice(n, n * percent // 100, replace=False), reverse=True):
+                edited[place : place + 1] = [f"new{rng.integers(1e9)}"] if rng.integers(4) else []
+            lines.append(" ".join(edited))
+    left = lines_left(spark, lines)
+    assert left <= originals and len(left) > 200
+
+
+def test_edited_copies_of_one_line(spark):
+    rng = np.random.default_rng(9)
+    original = [f"word{i}" for i in range(50)]
+    lines = [" ".join(original)]
+    for k in range(400):
+        edited = list(original)
+        for place in rng.choice(50, 6, replace=False):
+            edited[place] = f"new{k}x{place}"
+        lines.append(" ".join(edited))
+    assert lines_left(spark, lines) == {0}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))

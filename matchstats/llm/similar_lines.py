@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from matchstats.llm.components import connected_components
 from matchstats.llm.shared import Workspace, split_by_ids
 
-#: Lines of fewer words stay wherever they are.
-LEAST_WORDS = 5
+#: Lines of fewer words stay wherever they are, unless they have so many letters and digits.
+LEAST_WORDS, LEAST_LETTERS = 5, 10
 #: Edits (words put in, left out or replaced) per word of the longer line that linked lines may be apart.
 MOST_EDITS = 0.2
 
@@ -27,11 +27,13 @@ MOST_EDITS = 0.2
 SLOTS, COUNTED = 1 << 16, 8
 #: Where more lines share a word, they are joined on two words.
 MANY_LINES = 400
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def normalised(line: Column) -> Column:
-    """Letters and digits in lower case, with one space for anything between them."""
-    return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+    """Letters, their marks and digits in lower case, with one space for anything between words."""
+    return F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, UNSPACED, " $1 "), r"[^\p{L}\p{M}\p{N}]+", " ")))
 
 
 def edits(n_words: Column, most_edits: float) -> Column:
@@ -73,7 +75,7 @@ def hash_lines(docs: DataFrame, levels: bytearray, least_words: int, most_edits:
     lines = lines.select("doc_id", "row", "line", normalised(F.col("text")).alias("text"))
     n_letters = F.length(F.replace("text", F.lit(" "))).alias("n_letters")
     lines = lines.select("*", n_letters, (F.length("text") - n_letters + 1).alias("n_words"))
-    kept = (F.col("n_letters") > 0) & (F.col("n_words") >= least_words)
+    kept = (F.col("n_letters") > 0) & ((F.col("n_words") >= least_words) | (F.col("n_letters") >= LEAST_LETTERS))
     words = rarest_words(F.col("text"), F.col("n_words"), levels, most_edits)
     return lines.select(
         "doc_id", "row", "line", F.when(kept, F.xxhash64("text")).alias("node"), "n_words", F.when(kept, words).alias("words")
@@ -174,7 +176,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
 
     Of each group of linked lines, the occurrence with the smallest (doc_id, line number) stays.
     Rows that agree in doc_id and text are one document: all of them lose the same lines.
-    Lines of fewer than ``least_words`` words stay, blank ones too. Null and empty texts come back
+    Lines of fewer than ``least_words`` words and fewer than ten letters stay, blank ones too. Null and empty texts come back
     as they are. A text may lose all its lines and is then empty. ``n_chars``, if there, is the new
     length. Other columns stay; an earlier ``n_dropped`` is replaced.
     """

@@ -214,6 +214,12 @@ def test_edited_copies_of_one_line(spark):
     assert lines_left(spark, lines) == {0}
 
 
+def test_repeated_lines_of_few_words_or_without_spaces(spark):
+    lines = ["Subscribe to our newsletter", "今天的天气非常好我们一起去公园散步吧", "ภาษาไทยไม่มีช่องว่างระหว่างคำ", "ha ha ha ha ha ha ha ha ha ha"]
+    near = ["今天的天气非常好我们一起去公园跑步吧", "ha ha ha ha ha ha ha ha ha ho", "Subscribe to our magazine"]
+    assert lines_left(spark, lines + lines + near) == {0, 1, 2, 3, 10}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))

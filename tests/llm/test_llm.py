@@ -190,7 +190,7 @@ def test_lines_with_up_to_a_fifth_of_changed_words(spark):
     lines, originals = [], set()
     for k in range(300):
         n = int(rng.choice([5, 9, 17, 20, 95, 97, 193, 400]))
-        words = [f"w{i}" for i in rng.zipf(1.3, n) % 50_000]
+        words = [f"word{i}" for i in rng.zipf(1.3, n) % 50_000]
         originals.add(len(lines))
         lines.append(" ".join(words))
         for percent in (1, 5, 10, 20):

@@ -58,3 +58,23 @@ def materialize_for_rewrite(df: DataFrame) -> DataFrame:
     if not checkpoint_dir(df):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before rewriting a table in place")
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Parquet tables of one iterative job, in a new folder under the session's checkpoint folder.
+
+    A table read back carries nothing of the plan that made it, so that hundreds of
+    iterations plan as fast as the first one, and Spark sees its true size and columns.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = result_folder(spark, name)
+        self.saved = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` now and return it as read back."""
+        self.saved += 1
+        path = f"{self.folder}/{self.saved}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

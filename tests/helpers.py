@@ -10,7 +10,7 @@ import pandas as pd
 
 def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in ("match_results", "player_bios", "tournaments", "data_folder_files"):
+    for name in ("match_results", "player_bios", "tournaments", "data_folder_files", "match_times", "fixtures", "result_corrections"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -85,13 +85,18 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def last_name(c: str | Column = "player_name") -> Column:
-    """Last whitespace-separated word of a name."""
-    return F.element_at(F.split(F.trim(_col(c)), r"\s+"), -1)
+    """Last word of a name; null if it has none."""
+    return F.nullif(F.regexp_extract(_col(c), r"(\S+)\s*$", 1), F.lit(""))
 
 
 def name_slug(c: str | Column = "player_name") -> Column:
-    """Lower-case name with runs of spaces turned into underscores."""
-    return F.regexp_replace(F.lower(F.trim(_col(c))), r"\s+", "_")
+    """Lower-case name with every space turned into an underscore, as used in file names."""
+    return F.translate(F.lower(_col(c)), " ", "_")
+
+
+def name_heading(c: str | Column = "player_name") -> Column:
+    """Upper-case name, as printed above a player's report."""
+    return F.upper(_col(c))
 
 
 def sdi_class(c: str | Column = "SDI") -> Column:

@@ -275,9 +275,9 @@ class EncodedFeatures:
     names: DataFrame
 
 
-def split_column(year: str = "year") -> Column:
+def split_column(year: str = "year", test_from: int = TEST_FROM_YEAR) -> Column:
     """'train' for seasons before the test season, else 'test'."""
-    return F.when(F.col(year) < TEST_FROM_YEAR, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(F.col(year) < test_from, F.lit("train")).otherwise(F.lit("test"))
 
 
 def indicator_levels(train: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:
@@ -287,13 +287,13 @@ def indicator_levels(train: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFram
     )
 
 
-def encode_features(features: DataFrame) -> EncodedFeatures:
+def encode_features(features: DataFrame, test_from: int = TEST_FROM_YEAR) -> EncodedFeatures:
     """Numeric features plus 0/1 indicators fitted on the training seasons, as one array.
 
     The row of levels is attached to the matches, so a category may have any
     number of values and none of them is listed in the plan.
     """
-    with_split = features.withColumn("split", split_column())
+    with_split = features.withColumn("split", split_column(test_from=test_from))
     levels = materialize(indicator_levels(with_split.where(F.col("split") == "train")))
 
     def indicators(c: str) -> Column:

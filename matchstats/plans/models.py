@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from matchstats.functions.columns import uses_history
 from matchstats.operators.career import career_positions
 from matchstats.operators.evaluation import binned_roc_auc, confusion_metrics, exact_roc_auc, roc_curve_points
-from matchstats.plans.features import encode_features, standardize, upset_features
+from matchstats.plans.features import TEST_FROM_YEAR, encode_features, standardize, upset_features
 from matchstats.sources.storage import materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
@@ -78,7 +78,12 @@ def model_inputs(deliveries: DataFrame, before_date: bool = False) -> ModelInput
     The feature rows are read three times (category levels, scaling statistics
     and the scaled rows), so they are materialised once first.
     """
-    encoded = encode_features(materialize(upset_features(deliveries, before_date)))
+    return scaled_inputs(materialize(upset_features(deliveries, before_date)))
+
+
+def scaled_inputs(features: DataFrame, test_from: int = TEST_FROM_YEAR) -> ModelInputs:
+    """Encode and scale feature rows by what the seasons before ``test_from`` hold."""
+    encoded = encode_features(features, test_from)
     scaled = standardize(encoded)
     frame = scaled.select(
         "match_id",

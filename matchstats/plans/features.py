@@ -183,8 +183,7 @@ def _upset_rows(looked_up: DataFrame) -> DataFrame:
         return F.when(fav_won, F.col(l)).otherwise(F.col(w))
 
     neutral = F.lit(NEUTRAL_RATE)
-    rank_ratio = F.when(F.col("fav_rank") <= 0, F.lit(1.0)).otherwise(F.col("dog_rank") / F.col("fav_rank"))
-    return (
+    return with_comparisons(
         m.select(
             "match_id",
             "date",
@@ -200,7 +199,14 @@ def _upset_rows(looked_up: DataFrame) -> DataFrame:
             F.coalesce(dog("w_form", "l_form"), neutral).alias("dog_form"),
             F.when(fav_won, 0).otherwise(1).alias("upset"),
         )
-        .withColumn("rank_diff", F.col("dog_rank") - F.col("fav_rank"))
+    ).select(*UPSET_COLUMNS)
+
+
+def with_comparisons(rows: DataFrame) -> DataFrame:
+    """Add the features that compare the favourite's and the underdog's ranks and history."""
+    rank_ratio = F.when(F.col("fav_rank") <= 0, F.lit(1.0)).otherwise(F.col("dog_rank") / F.col("fav_rank"))
+    return (
+        rows.withColumn("rank_diff", F.col("dog_rank") - F.col("fav_rank"))
         .withColumn("rank_ratio", rank_ratio)
         .withColumn("log_rank_ratio", F.log(F.col("rank_ratio")))
         .withColumn("surface_wr_diff", F.col("dog_surface_wr") - F.col("fav_surface_wr"))
@@ -208,7 +214,6 @@ def _upset_rows(looked_up: DataFrame) -> DataFrame:
         .withColumn("fav_is_top10", (F.col("fav_rank") <= 10).cast("int"))
         .withColumn("fav_is_top20", (F.col("fav_rank") <= 20).cast("int"))
         .withColumn("dog_is_top50", (F.col("dog_rank") <= 50).cast("int"))
-        .select(*UPSET_COLUMNS)
     )
 
 

@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchstats.functions.columns import uses_history
+from matchstats.operators.bootstrap import auc_difference_intervals
 from matchstats.operators.career import career_positions
 from matchstats.operators.evaluation import binned_roc_auc, confusion_metrics, exact_roc_auc, roc_curve_points
-from matchstats.plans.features import TEST_FROM_YEAR, encode_features, standardize, upset_features
+from matchstats.plans.features import NUMERIC_FEATURES, TEST_FROM_YEAR, encode_features, standardize, upset_features
 from matchstats.sources.storage import materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
@@ -41,6 +42,8 @@ BOOSTING = "Gradient Boosting"
 MODEL_ORDER = (LOGISTIC, FOREST, BOOSTING)
 """Model names, in the order that breaks ties between equally good models."""
 
+RANKING = "Ranking"
+"""Name of the score that only compares the players' ranks."""
 CV_FOLDS = 5
 MAX_BINS = 128
 """Candidate split points per feature for the tree ensembles."""
@@ -284,6 +287,20 @@ def _inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     return model_inputs(read_match_results(spark, data_dir))
 
 
+def model_auc_intervals(inputs: ModelInputs) -> DataFrame:
+    """Whether one model, or the ranking gap alone, really beats another on the test seasons, or may do so by chance."""
+    ratio_at = NUMERIC_FEATURES.index("rank_ratio")
+    ranking = inputs.test.select(
+        F.lit(RANKING).alias("model"), "match_id", (-vector_to_array("features")[ratio_at]).alias("probability"), "upset"
+    )
+    scores = materialize(all_test_predictions(inputs).drop("prediction").unionByName(ranking))
+    return auc_difference_intervals(scores, [*MODEL_ORDER, RANKING])
+
+
+def run_model_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_auc_intervals(_inputs(spark, data_dir))
+
+
 def run_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return test_predictions(_inputs(spark, data_dir), LOGISTIC)
 

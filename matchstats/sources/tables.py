@@ -9,6 +9,9 @@ MATCH_RESULTS = "match_results"
 PLAYER_BIOS = "player_bios"
 TOURNAMENTS = "tournaments"
 DATA_FOLDER_FILES = "data_folder_files"
+MATCH_TIMES = "match_times"
+FIXTURES = "fixtures"
+RESULT_CORRECTIONS = "result_corrections"
 
 # Declared schema of a delivered season result file, in the order the match table keeps.
 SEASON_FILE_DDL = (

@@ -28,7 +28,7 @@ from matchstats.operators.identity import earliest_name
 from matchstats.operators.rates import win_rates, wide_surface_profile
 from matchstats.operators.topk import top_k, top_k_per_group
 from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches, latest_matches
-from matchstats.sources.storage import materialize, result_folder
+from matchstats.sources.storage import export_table, materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 
@@ -291,7 +291,7 @@ def age_performance_report(spark: SparkSession, data_dir: str, out_dir: str) ->
         "peak_age": peak_age(deliveries),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+        export_table(df, f"{out_dir}/{name}")
     return {"surface_spread": spread, **tables}
 
 
@@ -360,11 +360,11 @@ def run_age_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_widest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widest_spread(zero_filled_spread(read_match_results(spark, data_dir)))
+    return widest_spread(zero_filled_spread(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_narrowest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return narrowest_spread(zero_filled_spread(read_match_results(spark, data_dir)))
+    return narrowest_spread(zero_filled_spread(latest_matches(read_match_results(spark, data_dir))))
 
 
 # DuckDB statements of the same results, compared with the code in the tests. Whole ages truncate: DuckDB's integer cast rounds, so trunc() first.

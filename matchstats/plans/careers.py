@@ -21,7 +21,7 @@ from matchstats.operators.rates import win_rates
 from matchstats.operators.spread import surface_spread
 from matchstats.operators.topk import top_k, top_k_per_group
 from matchstats.plans.age import _AGED_CTE
-from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches
+from matchstats.plans.matches import LATEST_CTE, PLAYER_ROWS_CTE, aged_player_rows, distinct_matches, latest_matches
 from matchstats.sources.storage import materialize
 from matchstats.sources.tables import read_match_results
 
@@ -341,7 +341,7 @@ def run_player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_player_surface_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    return player_surface_record(read_match_results(spark, data_dir))
+    return player_surface_record(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_player_age_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,11 +349,11 @@ def run_player_age_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_player_specialization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return player_specialization_trend(read_match_results(spark, data_dir))
+    return player_specialization_trend(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_career_surface_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return career_surface_shifts(read_match_results(spark, data_dir))
+    return career_surface_shifts(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_player_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,43 +381,43 @@ def run_player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_gated_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gated_spread(read_match_results(spark, data_dir))
+    return gated_spread(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_widest_gated_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widest_gated_spread(gated_spread(read_match_results(spark, data_dir)))
+    return widest_gated_spread(gated_spread(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_narrowest_gated_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return narrowest_gated_spread(gated_spread(read_match_results(spark, data_dir)))
+    return narrowest_gated_spread(gated_spread(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_career_half_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return career_half_improvement(read_match_results(spark, data_dir))
+    return career_half_improvement(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_top_improvers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_improvers(career_half_improvement(read_match_results(spark, data_dir)))
+    return top_improvers(career_half_improvement(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_top_decliners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_decliners(career_half_improvement(read_match_results(spark, data_dir)))
+    return top_decliners(career_half_improvement(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_preference_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preference_development(read_match_results(spark, data_dir))
+    return preference_development(latest_matches(read_match_results(spark, data_dir)))
 
 
 def run_spread_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_by_period(preference_development(read_match_results(spark, data_dir)))
+    return spread_by_period(preference_development(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_best_surface_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_surface_change_rate(preference_development(read_match_results(spark, data_dir)))
+    return best_surface_change_rate(preference_development(latest_matches(read_match_results(spark, data_dir))))
 
 
 def run_changed_surface_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changed_surface_examples(preference_development(read_match_results(spark, data_dir)))
+    return changed_surface_examples(preference_development(latest_matches(read_match_results(spark, data_dir))))
 
 
 # DuckDB statements of the same results, compared with the code in the tests.

@@ -19,7 +19,7 @@ from matchstats.operators.quantiles import exact_median
 from matchstats.operators.rates import wide_surface_profile
 from matchstats.operators.topk import top_k
 from matchstats.plans.matches import LATEST_CTE, distinct_matches, latest_matches
-from matchstats.sources.storage import materialize, result_folder
+from matchstats.sources.storage import EXPORT_FORMAT, export_table, materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 PROFILE_COLUMNS = [
@@ -267,19 +267,9 @@ def approx_sdi_quantiles(profile: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-"""Exported text keeps outer spaces, and a quote inside a value is doubled."""
-
-
 def export_player_profile(profile: DataFrame, path: str) -> None:
     """Write the profile as one CSV with a header, highest SDI first, replacing earlier output."""
-    (
-        profile.select(*PROFILE_COLUMNS)
-        .orderBy(F.col("SDI").desc(), "player_id", "player_name")
-        .write.mode("overwrite")
-        .options(**EXPORT_FORMAT)
-        .csv(path)
-    )
+    export_table(profile.select(*PROFILE_COLUMNS).orderBy(F.col("SDI").desc(), "player_id", "player_name"), path)
 
 
 def read_player_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -298,10 +288,11 @@ def surface_specialism_report(spark: SparkSession, data_dir: str, out_dir: str)
     tables = {
         "top_sdi_specialists": top_sdi_specialists(profile),
         "top_all_court": top_all_court(profile),
-        "sdi_yearly_summary": sdi_yearly_summary(yearly_sdi(deliveries)),
+        "lowest_sdi": top_all_court(profile, min_win_rate=0.0),
+        "sdi_yearly_summary": sdi_yearly_summary(materialize(yearly_sdi(deliveries))),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+        export_table(df, f"{out_dir}/{name}")
     return {"player_profile": profile, **tables}
 
 
@@ -317,8 +308,9 @@ def run_surface_specialism_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface_specialism_report(spark, data_dir, result_folder(spark, "surface-specialism"))["player_profile"]
 
 
-def run_sdi_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = result_folder(spark, "player-profile")
+def run_sdi_profile_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the profile to ``path``, replacing an earlier export there, or to a new folder."""
+    path = path or result_folder(spark, "player-profile")
     export_player_profile(sdi_profile(read_match_results(spark, data_dir)), path)
     return read_player_profile(spark, path)
 

@@ -33,7 +33,7 @@ from matchstats.operators.bootstrap import auc_difference_intervals
 from matchstats.operators.career import career_positions
 from matchstats.operators.evaluation import binned_roc_auc, confusion_metrics, exact_roc_auc, roc_curve_points
 from matchstats.plans.features import NUMERIC_FEATURES, TEST_FROM_YEAR, encode_features, standardize, upset_features
-from matchstats.sources.storage import materialize, result_folder
+from matchstats.sources.storage import export_table, materialize, result_folder
 from matchstats.sources.tables import read_match_results
 
 LOGISTIC = "Logistic Regression"
@@ -277,9 +277,9 @@ def upset_prediction_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     """
     table, importances = model_comparison(model_inputs(read_match_results(spark, data_dir), before_date=True))
     table = materialize(table)
-    table.write.mode("overwrite").option("header", True).csv(f"{out_dir}/model_comparison")
-    importances.write.mode("overwrite").option("header", True).csv(f"{out_dir}/feature_importance")
-    top_importances(importances).write.mode("overwrite").option("header", True).csv(f"{out_dir}/top_features")
+    export_table(table, f"{out_dir}/model_comparison")
+    export_table(importances, f"{out_dir}/feature_importance")
+    export_table(top_importances(importances), f"{out_dir}/top_features")
     return table
 
 

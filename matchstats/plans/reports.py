@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchstats.functions.columns import AGE_BRACKETS, AGE_COHORTS
 from matchstats.plans import age, careers
 from matchstats.plans.matches import latest_matches
 from matchstats.sources.storage import materialize
@@ -184,6 +185,14 @@ def career_study(deliveries: DataFrame, names: Sequence[str] | None = None) -> D
     )
 
 
+def reading_order(key: str) -> list[tuple]:
+    """Sort key of a report line: age groups from young to old, numbers by value, other values as text."""
+    groups = {label: i for i, (label, *_) in enumerate((*AGE_BRACKETS, *AGE_COHORTS))}
+    values = [part.partition("=")[2] for part in key.split("; ")]
+    numbers = [groups[v] if v in groups else float(v) if v.lstrip("-").replace(".", "", 1).isdecimal() else None for v in values]
+    return [(n is None, 0 if n is None else n, v) for n, v in zip(numbers, values)]
+
+
 def print_report(report: DataFrame, players: bool = False) -> None:
     """Print a report section by section.
 
@@ -192,7 +201,7 @@ def print_report(report: DataFrame, players: bool = False) -> None:
     """
     current = None
     report = report if players else report.where(~F.col("section").isin(*PLAYER_SECTIONS))
-    for row in report.orderBy("section_order", "key", "metric").collect():
+    for row in sorted(report.collect(), key=lambda r: (r["section_order"], reading_order(r["key"]), r["metric"])):
         if row["section"] != current:
             current = row["section"]
             print(f"\n== {current} ==")

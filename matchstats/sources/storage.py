@@ -35,6 +35,15 @@ def result_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+"""Exported text keeps outer spaces and line breaks, and a quote inside a value is doubled."""
+
+
+def export_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as comma-separated text with a header, replacing an earlier export."""
+    df.write.mode("overwrite").options(**EXPORT_FORMAT).csv(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

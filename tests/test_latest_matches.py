@@ -63,4 +63,4 @@ def test_job_writers_export_their_tables(spark, small_dir, scratch_dir):
     widest = spark.read.option("header", True).option("inferSchema", True).csv(f"{scratch_dir}/age/widest_spread")
     want = age.widest_spread(age.zero_filled_spread(deliveries))
     assert sorted(r["player_id"] for r in widest.collect()) == sorted(r["player_id"] for r in want.collect())
-    assert set(age_tables) == {"widest_spread", "narrowest_spread", "win_rate_by_age", "peak_age"}
+    assert set(age_tables) == {"surface_spread", "widest_spread", "narrowest_spread", "win_rate_by_age", "peak_age"}

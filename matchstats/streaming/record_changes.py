@@ -9,22 +9,22 @@ match and no career is looked at.
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from matchstats.sources.storage import materialize
 from matchstats.sources.tables import SEASON_FILE_SCHEMA
+from matchstats.streaming.deliveries import run_available
 
 CORRECTION_SCHEMA = (
     "correction_id BIGINT, match_id BIGINT, winner_id BIGINT, loser_id BIGINT, surface STRING, withdrawn BOOLEAN, corrected_at TIMESTAMP_NTZ"
 )
 CHANGE_KEYS = ["change_date", "player_id", "surface"]
-CHANGE_SCHEMA = "change_date string, player_id long, surface string, wins_change long, losses_change long"
+CHANGES = ["wins_change", "losses_change"]
+CHANGE_SCHEMA = "change_date DATE, player_id BIGINT, surface STRING, wins_change BIGINT, losses_change BIGINT"
+EVENT_SCHEMA = (
+    "match_id BIGINT, correction_id BIGINT, at TIMESTAMP_NTZ, winner_id BIGINT, loser_id BIGINT, surface STRING, withdrawn BOOLEAN"
+)
 RESULT = ("winner_id", "loser_id", "surface", "withdrawn")
 
 
@@ -65,34 +65,26 @@ def surface_record_changes(events: DataFrame) -> DataFrame:
     return changes.where("wins_change != 0 OR losses_change != 0")
 
 
-def changes_of_match(events: Iterable[tuple]) -> Counter:
-    """The same for the events (at, correction_id, winner, loser, surface, withdrawn) of one match, as counts by key."""
-    latest, credited, changes = {}, [], Counter()
-    events = sorted(events, key=lambda e: (e[0], e[1] or 0))
-    for k, event in enumerate(events):
-        day = event[0][:10]
-        latest[event[1] is not None] = event[2:]
-        if k + 1 < len(events) and events[k + 1][0][:10] == day:
-            continue
-        winner, loser, surface, withdrawn = latest.get(True, latest.get(False))
-        now = [] if surface is None or withdrawn else [(winner, surface, "wins"), (loser, surface, "losses")]
-        changes.update((day, *credit) for credit in now)
-        changes.subtract((day, *credit) for credit in credited)
-        credited = now
-    return changes
-
-
-def follow_match(key, batches, state):
-    """Keep a match's events and publish by how much its changes differ from those published before."""
-    known = [tuple(e) for e in json.loads(state.get[0])] if state.exists else []
-    new = {(*row[:1], None if pd.isna(row[1]) else int(row[1]), int(row[2]), int(row[3]), row[4], bool(row[5]))
-           for batch in batches for row in batch[["at", "correction_id", *RESULT]].itertuples(index=False, name=None)}
-    events = sorted({*known, *new}, key=str)
-    state.update((json.dumps(events),))
-    changes = changes_of_match(events)
-    changes.subtract(changes_of_match(known))
-    rows = [(*at[:3], n * (at[3] == "wins"), n * (at[3] == "losses")) for at, n in changes.items() if n]
-    yield pd.DataFrame(rows, columns=["change_date", "player_id", "surface", "wins_change", "losses_change"])
+def publish_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Log the batch's events, and publish by how much they change what their matches contributed before.
+
+    Both go to a folder of the batch, which a repeated batch overwrites, and only earlier
+    batches are looked at, so a batch counts once however often it runs.
+    """
+    spark = batch.sparkSession
+    log = f"{out_dir}/events"
+    batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    events = spark.read.schema(f"{EVENT_SCHEMA}, batch BIGINT").parquet(log).where(F.col("batch") <= batch_id)
+    new = F.col("batch") == batch_id
+    events = materialize(events.join(events.where(new).select("match_id").distinct(), "match_id", "left_semi"))
+    taken_back = [(-F.col(c)).alias(c) for c in CHANGES]
+    changes = surface_record_changes(events).unionByName(surface_record_changes(events.where(~new)).select(*CHANGE_KEYS, *taken_back))
+    summed(changes).write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
+
+
+def summed(changes: DataFrame) -> DataFrame:
+    sums = changes.groupBy(*CHANGE_KEYS).agg(*[F.sum(c).alias(c) for c in CHANGES])
+    return sums.where("wins_change != 0 OR losses_change != 0")
 
 
 def stream_record_changes(spark: SparkSession, deliveries_dir: str, corrections_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,18 +94,13 @@ def stream_record_changes(spark: SparkSession, deliveries_dir: str, corrections_
     stopped continues from there, without losing or repeating a change. A day's change of a
     record is the sum of its published rows, whatever the batches were.
     """
+
     def landed(schema, folder):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     events = match_events(landed(SEASON_FILE_SCHEMA, deliveries_dir), landed(CORRECTION_SCHEMA, corrections_dir))
-    events = events.withColumn("at", F.col("at").cast("string")).groupBy("match_id")
-    changes = events.applyInPandasWithState(follow_match, CHANGE_SCHEMA, "events string", "append", GroupStateTimeout.NoTimeout)
-    published = f"{out_dir}/published"
-    query = changes.writeStream.format("parquet").option("path", published).option("checkpointLocation", f"{out_dir}/progress")
-    query.trigger(availableNow=True).start().awaitTermination()
-    sums = spark.read.schema(CHANGE_SCHEMA).parquet(published).groupBy(F.col("change_date").cast("date").alias("change_date"), *CHANGE_KEYS[1:])
-    sums = sums.agg(F.sum("wins_change").alias("wins_change"), F.sum("losses_change").alias("losses_change"))
-    return sums.where("wins_change != 0 OR losses_change != 0")
+    run_available(events, lambda batch, batch_id: publish_batch(batch, batch_id, out_dir), f"{out_dir}/progress")
+    return summed(spark.read.schema(CHANGE_SCHEMA).parquet(f"{out_dir}/published"))
 
 
 SURFACE_RECORD_CHANGES_SQL = """

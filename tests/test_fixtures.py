@@ -8,7 +8,7 @@ import pytest
 from matchstats.operators.near_names import near_names, plain_name
 from matchstats.plans.features import ranked_player_rows
 from matchstats.plans.fixtures import fixture_features, fixture_forecast, fixture_player_links
-from matchstats.sources.tables import read_match_results, read_table
+from matchstats.sources.tables import read_table
 
 
 def edits(a, b):

@@ -16,8 +16,8 @@ from matchstats.llm.decontaminate import drop_contaminated
 from matchstats.llm.languages import keep_identified
 from matchstats.llm.piece_coding import MODEL, encode_pieces
 from matchstats.llm.shared import Workspace
+from matchstats.llm.simhash_lines import drop_lines_by_simhash
 from matchstats.llm.similar_documents import keep_one_of_each_group
-from matchstats.llm.similar_lines import drop_repeated_lines
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one occurrence of each line; documents that lose all their lines go."""
-    found = drop_repeated_lines(docs)
+    found = drop_lines_by_simhash(docs)
     return found.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 

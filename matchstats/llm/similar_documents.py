@@ -217,6 +217,7 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
     first = work.save(first.where("docs > 1").select("shingle", "first"), "shared-shingles")
     shared = prefixes.drop("common").join(first, "shingle")
     shared = work.save(shared, "shared")
+    work.drop("shared-shingles")
 
     shared = shared.where(F.col("doc_id") != F.col("first.doc_id")).select(
         "shingle", "doc_id", "n", "place", F.col("first.doc_id").alias("a"),
@@ -225,6 +226,7 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
     pairs = shared.where("near").select("a", F.col("doc_id").alias("b")).distinct()
     compared = _compare_with_first(_with_texts(pairs, docs, work, "first"), shingle_words, percent)
     compared = work.save(compared, "compared")
+    work.drop("first-pairs", "first-ids", "first-texts")
     joined = work.save(connected_components(compared.where("linked").select("a", "b"), work, "joined"), "joined")
 
     def placed(rows: DataFrame, name: str) -> DataFrame:
@@ -237,7 +239,9 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
     rest = _pairs_across(placed(again, "placed-again"), ["a", "shingle"], percent, F.lit(True)).union(
         _pairs_across(placed(shared, "placed"), ["shingle"], percent, ~(F.col("near") & F.col("other_near")))
     )
-    rest = _suffix_filter(work.save(rest.distinct(), "rest"), sets, percent)
+    rest = work.save(rest.distinct(), "rest")
+    work.drop("compared", "shared", "placed", "placed-again")
+    rest = _suffix_filter(rest, sets, percent)
     more = _compare_with_first(_with_texts(rest, docs, work, "rest"), shingle_words, percent).where("linked").select("a", "b")
     components = connected_components(more.union(joined.where("node != component_id")), work, "components")
     components = components.withColumnRenamed("node", "doc_id")

@@ -171,6 +171,31 @@ def verified_pairs(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, work:
     return pairs.where(F.call_function("levenshtein", "words_a", "words_b", most) >= 0).select("a", "b")
 
 
+def keep_first_lines(docs: DataFrame, lines: DataFrame, distinct: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """The documents without all but the first line of each group of linked ``distinct`` lines."""
+    grouped = distinct.join(groups, "node")
+    stays = grouped.groupBy("component_id").agg(F.min("first").alias("stays"))
+    grouped = grouped.join(stays, "component_id").select("node", "stays")
+    alone = distinct.where("n > 1").join(groups, "node", "left_anti").select("node", F.col("first").alias("stays"))
+    stays = work.save(grouped.union(alone), "stays")
+
+    marked = lines.select("doc_id", "row", "line", "node").join(stays, "node", "left").select(
+        "doc_id", "row", "line", F.coalesce(F.struct("doc_id", "line", "row") != F.col("stays"), F.lit(False)).alias("drop")
+    )
+    marked = marked.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set(F.struct("line", "drop"))).alias("_lines"))
+    marked = marked.withColumn("_dropped", F.size(F.filter("_lines", lambda x: x["drop"])).cast("long"))
+    marked = work.save(marked.where("_dropped > 0"), "marked")
+    left = F.filter(F.arrays_zip(F.split("text", "\n").alias("text"), F.col("_lines").alias("mark")), lambda x: ~x["mark"]["drop"])
+    text = F.when(F.col("_dropped") > 0, F.array_join(F.transform(left, lambda x: x["text"]), "\n")).otherwise(F.col("text"))
+    changed, same = split_by_ids(docs.drop("n_dropped"), marked, "doc_id")
+    changed = changed.withColumn("_row", F.xxhash64("text")).join(marked, ["doc_id", "_row"], "left").withColumn("text", text)
+    found = changed.drop("_lines", "_row").unionByName(same.withColumn("_dropped", F.lit(0).cast("long")))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = [column for column in docs.columns if column != "n_dropped"]
+    return found.select(*kept, F.coalesce("_dropped", F.lit(0)).alias("n_dropped"))
+
+
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_edits: float = MOST_EDITS) -> DataFrame:
     """The documents with ``text`` rid of repeated lines, and ``n_dropped``, the number of lines dropped.
 
@@ -199,28 +224,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, most_ed
     links = more.union(joined.where("node != component_id").select("node", "component_id"))
     groups = connected_components(links, work, "groups")
     groups = work.save(groups, "groups")
-
-    grouped = distinct.join(groups, "node")
-    stays = grouped.groupBy("component_id").agg(F.min("first").alias("stays"))
-    grouped = grouped.join(stays, "component_id").select("node", "stays")
-    alone = distinct.where("n > 1").join(groups, "node", "left_anti").select("node", F.col("first").alias("stays"))
-    stays = work.save(grouped.union(alone), "stays")
-
-    marked = lines.drop("n_words", "words").join(stays, "node", "left").select(
-        "doc_id", "row", "line", F.coalesce(F.struct("doc_id", "line", "row") != F.col("stays"), F.lit(False)).alias("drop")
-    )
-    marked = marked.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set(F.struct("line", "drop"))).alias("_lines"))
-    marked = marked.withColumn("_dropped", F.size(F.filter("_lines", lambda x: x["drop"])).cast("long"))
-    marked = work.save(marked.where("_dropped > 0"), "marked")
-    left = F.filter(F.arrays_zip(F.split("text", "\n").alias("text"), F.col("_lines").alias("mark")), lambda x: ~x["mark"]["drop"])
-    text = F.when(F.col("_dropped") > 0, F.array_join(F.transform(left, lambda x: x["text"]), "\n")).otherwise(F.col("text"))
-    changed, same = split_by_ids(docs.drop("n_dropped"), marked, "doc_id")
-    changed = changed.withColumn("_row", F.xxhash64("text")).join(marked, ["doc_id", "_row"], "left").withColumn("text", text)
-    found = changed.drop("_lines", "_row").unionByName(same.withColumn("_dropped", F.lit(0).cast("long")))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = [column for column in docs.columns if column != "n_dropped"]
-    return found.select(*kept, F.coalesce("_dropped", F.lit(0)).alias("n_dropped"))
+    return keep_first_lines(docs, lines, distinct, groups, work)
 
 
 def run_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,19 @@ point of the circle. An edit then changes the blocks near that word and leaves t
 with one changed word in five to nine share a block nearly always, longer ones with a fifth of their
 words changed in most cases. Every candidate pair is verified by its edits, so nothing else is linked.
 
+Lines that share no more than a few frequent words may agree in a block as well. So each line has
+up to 256 marks, one for each group of words that occurs in it. An edit takes away one mark at most and adds one at
+most; pairs that differ in more marks than edits are allowed can't link, and are dropped while blocks are joined.
+
 Lines with a common block are first compared with one of them only. After that, only pairs that are
 not yet connected are looked for. ``similar_lines`` finds every link, at several times the cost.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +43,11 @@ def words_of(line: Column) -> Column:
 
 
 def simhash_blocks(lines: DataFrame, blocks: int) -> DataFrame:
-    """Replace ``words`` by ``blocks``: bits that at least three of a block's four words have in their hashes.
+    """Replace ``circle``, the words' hashes in order, by ``blocks``: bits that at least three of a block's four words have in their hashes.
 
     Lines of few distinct words start a block at each of them; with up to four, each word is a block too.
     """
     points = [F.lit(number * (2**64 // blocks) - 2**63) for number in range(blocks)]
-    hashes = F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
-    lines = lines.withColumn("circle", hashes).drop("words")
     lines = lines.withColumn("marked", F.sort_array(F.concat("circle", F.array(*points))))
     after = F.array(*((F.array_position("marked", point) - 1 - number).cast("int") for number, point in enumerate(points)))
     each = F.array(*map(F.lit, range(blocks)))
@@ -57,8 +62,31 @@ def simhash_blocks(lines: DataFrame, blocks: int) -> DataFrame:
     return lines.withColumn("blocks", F.array_distinct(found)).drop("circle", "starts")
 
 
+def word_marks(hashes: Column) -> Column:
+    """256 bits in four numbers, set by the words' hashes; words alike for ``word_symbols`` set the same one."""
+
+    def number(place: int) -> Column:
+        own = F.filter(hashes, lambda h: h.bitwiseAND(192) == 64 * place)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda marks, h: marks.bitwiseOR(bit(h)))
+
+    return F.array(*map(number, range(4)))
+
+
+def may_be_near(side: str, other: str, most_edits: float) -> Column:
+    """Whether two lines, given by columns with these prefixes, differ in no more words and marks than edits are allowed."""
+
+    def lacking(a: str, b: str) -> Column:
+        """How many marks of one line the other lacks."""
+        own, others = F.col(f"{a}marks"), F.col(f"{b}marks")
+        return reduce(add, (F.bit_count(own[k].bitwiseAND(F.bitwise_not(others[k]))) for k in range(4)))
+
+    most = edits(F.greatest(f"{side}n_words", f"{other}n_words"), most_edits)
+    return may_link(f"{side}n_words", f"{other}n_words", most_edits) & (F.greatest(lacking(side, other), lacking(other, side)) <= most)
+
+
 def hash_lines(docs: DataFrame, least_words: int, most_edits: float, blocks: int) -> DataFrame:
-    """All lines as (doc_id, row, line, node, n_words, blocks); ``node`` is null for lines that always stay.
+    """All lines as (doc_id, row, line, node, n_words, marks, blocks); ``node`` is null for lines that always stay.
 
     ``row`` tells documents with the same id and different texts apart. ``blocks`` is null where no
     edit is allowed.
@@ -71,18 +99,27 @@ def hash_lines(docs: DataFrame, least_words: int, most_edits: float, blocks: int
     n_words, n_letters = F.size("words"), F.length(F.array_join("words", ""))
     kept = (n_letters > 0) & ((n_words >= least_words) | (n_letters >= LEAST_LETTERS))
     lines = lines.select(
-        "doc_id", "row", "line", "words", n_words.alias("n_words"), F.when(kept, F.xxhash64("words")).alias("node")
+        "doc_id", "row", "line", n_words.alias("n_words"), F.when(kept, F.xxhash64("words")).alias("node"),
+        F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))).alias("circle"),
     )
-    lines = simhash_blocks(lines, blocks)
+    lines = simhash_blocks(lines.withColumn("marks", word_marks(F.col("circle"))), blocks)
     return lines.withColumn("blocks", F.when(F.col("node").isNotNull() & (edits(F.col("n_words"), most_edits) > 0), F.col("blocks")))
 
 
 def shared_blocks(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """Rows (block, node, n_words, lines, first, first_n) for blocks that several lines have; ``first`` is one of these."""
-    keyed = distinct.select("node", "n_words", F.explode("blocks").alias("block"))
-    first = keyed.groupBy("block").agg(F.count("*").alias("lines"), F.min(F.struct("node", "n_words")).alias("first"))
-    first = first.where("lines > 1").select("block", "lines", F.col("first.node").alias("first"), F.col("first.n_words").alias("first_n"))
-    return work.save(keyed.join(first, "block"), "shared")
+    """Rows (block, lines, node, n_words, marks, first, first_n_words, first_marks) for blocks that several lines have.
+
+    ``first`` is one of these lines. Most blocks belong to one line only, so what else is known of
+    the lines is added after these are gone.
+    """
+    keyed = distinct.select("node", F.explode("blocks").alias("block"))
+    first = keyed.groupBy("block").agg(F.count("*").alias("lines"), F.min("node").alias("first")).where("lines > 1")
+    shared = work.save(keyed.join(first, "block"), "shared-blocks")
+    known = distinct.select("node", "n_words", "marks")
+    shared = shared.join(known, "node").join(known.select(*(F.col(c).alias(f"first_{c}") for c in known.columns)), F.col("first") == F.col("first_node"))
+    shared = work.save(shared.drop("first_node"), "shared")
+    work.drop("shared-blocks")
+    return shared
 
 
 def pairs_across(shared: DataFrame, joined: DataFrame, work: Workspace, most_edits: float) -> DataFrame:
@@ -91,17 +128,17 @@ def pairs_across(shared: DataFrame, joined: DataFrame, work: Workspace, most_edi
     ``home`` is the component of the line that all lines with the block were compared with. One line
     of each pair lies outside it, so pairs inside it are never looked at. Blocks of two lines are done.
     """
-    shared = shared.where("lines > 2").select("block", "node", "n_words", "first")
+    shared = shared.where("lines > 2").select("block", "node", "n_words", "marks", "first")
     for node, component in (("node", "component_id"), ("first", "home")):
         shared = shared.join(joined.withColumnsRenamed({"node": node, "component_id": component}), node, "left")
         shared = shared.withColumn(component, F.coalesce(component, node))
-    placed = work.save(shared.select("block", "node", "n_words", "component_id", "home"), "placed")
+    placed = work.save(shared.select("block", "node", "n_words", "marks", "component_id", "home"), "placed")
     others = placed.where("component_id != home").select(
-        "block", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_words", "component_id"))
+        "block", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_words", "marks", "component_id"))
     )
     once = (F.col("component_id") == F.col("home")) | (F.col("node") < F.col("other_node"))
     unseen = (F.col("component_id") != F.col("other_component_id")) & (F.col("node") != F.col("home"))
-    pairs = placed.join(others, "block").where(unseen & once & may_link("n_words", "other_n_words", most_edits))
+    pairs = placed.join(others, "block").where(unseen & once & may_be_near("", "other_", most_edits))
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
@@ -137,14 +174,16 @@ def drop_lines_by_simhash(docs: DataFrame, least_words: int = LEAST_WORDS, most_
     """
     work = Workspace(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    lines = work.save(hash_lines(texts, least_words, most_edits, blocks), "lines")
+    lines = work.save(hash_lines(texts, least_words, most_edits, blocks), "hashed")
     distinct = lines.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "line", "row")).alias("first"), F.count("*").alias("n"),
-        F.first("n_words").alias("n_words"), F.first("blocks").alias("blocks"),
+        *(F.first(c).alias(c) for c in ("n_words", "marks", "blocks")),
     )
     distinct = work.save(distinct, "distinct")
+    lines = work.save(lines.select("doc_id", "row", "line", "node"), "lines")
+    work.drop("hashed")
     shared = shared_blocks(distinct, work)
-    pairs = shared.where((F.col("node") != F.col("first")) & may_link("n_words", "first_n", most_edits))
+    pairs = shared.where((F.col("node") != F.col("first")) & may_be_near("", "first_", most_edits))
     pairs = pairs.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     linked = verified_pairs(pairs, distinct, texts, work, "first", most_edits)
     joined = work.save(connected_components(linked, work, "joined"), "joined")

@@ -1,8 +1,10 @@
 """Dropping repeated lines by their SimHash blocks."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from matchstats.llm.simhash_lines import drop_lines_by_simhash
+from matchstats.llm.shared import Workspace
+from matchstats.llm.simhash_lines import drop_lines_by_simhash, hash_lines, pairs_across, shared_blocks
 
 
 def lines_left(spark, lines):
@@ -62,3 +64,16 @@ def test_odd_and_empty_tables(spark, odd_dir):
     found = drop_lines_by_simhash(docs)
     assert found.count() == docs.count() and found.columns == [*docs.columns, "n_dropped"]
     assert drop_lines_by_simhash(docs.where("false")).count() == 0
+
+
+def test_lines_with_a_few_frequent_words_in_common_are_not_paired(spark):
+    """Made-up lines of which any two share four words, neighbours by their hashes, and no others."""
+    frequent = [r.word for r in spark.range(5000).selectExpr("concat('common', id) AS word").orderBy(F.xxhash64("word")).limit(4).collect()]
+    lines = [" ".join(frequent + [f"word{line}x{k}" for k in range(6)]) for line in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    work = Workspace(spark)
+    hashed = work.save(hash_lines(docs, 5, 0.2, 10), "lines")
+    shared = shared_blocks(hashed, work)
+    joined = spark.createDataFrame([], "node long, component_id long")
+    assert shared.where("lines > 2").count() > 0
+    assert pairs_across(shared, joined, work, 0.2).count() == 0

@@ -31,6 +31,8 @@ IN_WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 FREQUENT = 1 << 19
 #: The suffix filter compares how many shingles two documents have in each of these hash ranges.
 RANGES = 64
+#: Of long documents, pairs that pass are compared over so many ranges before their texts are fetched.
+FINER_RANGES = 512
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -136,11 +138,16 @@ def _may_link(n: str, place: str, other_n: str, other_place: str, percent: int)
     )
 
 
+def _needed(docs: DataFrame, pairs: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """The documents of saved pairs (a, b), and a few others."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return split_by_ids(docs, work.save(needed, f"{name}-ids"), "doc_id")[0]
+
+
 def _with_texts(pairs: DataFrame, docs: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Add the texts of both documents to pairs (a, b)."""
     pairs = work.save(pairs, f"{name}-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = work.save(split_by_ids(docs, work.save(needed, f"{name}-ids"), "doc_id")[0], f"{name}-texts")
+    texts = work.save(_needed(docs, pairs, work, name), f"{name}-texts")
     for side in "ab":
         pairs = pairs.join(texts.withColumnsRenamed({"doc_id": side, "text": f"text_{side}"}), side)
     return pairs.select("a", "b", "text_a", "text_b")
@@ -167,6 +174,19 @@ def _compare_with_first(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(compare, f"a {kind}, b {kind}, linked boolean, n long, prefix array<long>")
 
 
+def _count_ranges(docs: DataFrame, size: int, ranges: int) -> DataFrame:
+    """Per document how many of its shingles lie in each of so many (a power of two) hash ranges."""
+    shift = np.uint64(65 - ranges.bit_length())
+
+    def count(batches):
+        for batch in batches:
+            counts = [np.bincount((own >> shift).astype(np.int64), minlength=ranges) for own in shingle_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.list_(pa.int32()))], names=["doc_id", "ranges"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, ranges array<int>")
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose shingles differ too much in number, summed over the hash ranges."""
     ranges = sets.select("doc_id", "ranges")
@@ -241,9 +261,12 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     rest = work.save(rest.distinct(), "rest")
     work.drop("compared", "shared", "placed", "placed-again")
-    rest = _suffix_filter(rest, sets, percent)
+    rest = work.save(_suffix_filter(rest, sets, percent), "rest-near")
+    ranges = work.save(_count_ranges(_needed(docs, rest, work, "near"), shingle_words, FINER_RANGES), "near-ranges")
+    rest = _suffix_filter(rest, ranges, percent)
     more = _compare_with_first(_with_texts(rest, docs, work, "rest"), shingle_words, percent).where("linked").select("a", "b")
     components = connected_components(more.union(joined.where("node != component_id")), work, "components")
+    work.drop("rest", "rest-near", "near-ids", "near-ranges", "rest-pairs", "rest-ids", "rest-texts")
     components = components.withColumnRenamed("node", "doc_id")
 
     groups = distinct.join(components, "doc_id", "left")

@@ -49,12 +49,13 @@ def near_names(left: DataFrame, right: DataFrame, most: int = MOST_EDITS) -> Dat
     """Pairs (name, other, edits) of names from both sides that are at most ``most`` edits apart.
 
     Both sides have a column ``name``; null names match nothing. The forms are joined by their
-    hashes, and the edits decide.
+    hashes, and the edits decide. A name has a hundred forms or more, which Spark's size estimate
+    leaves out, so both sides are shuffled and neither is broadcast.
     """
 
     def listed(names: DataFrame, out: str) -> DataFrame:
         names = names.select(F.col("name").alias(out)).where(F.col(out).isNotNull()).distinct()
         return names.select(out, F.explode(F.transform(shortened_forms(out, most), lambda form: F.xxhash64(form))).alias("form"))
 
-    pairs = listed(left, "name").join(listed(right, "other"), "form").select("name", "other").distinct()
+    pairs = listed(left, "name").join(listed(right, "other").hint("merge"), "form").select("name", "other").distinct()
     return pairs.withColumn("edits", F.levenshtein("name", "other", most)).where("edits >= 0")

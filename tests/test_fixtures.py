@@ -38,6 +38,13 @@ def test_near_names_match_a_plain_search(spark):
     assert {tuple(r) for r in near_names(left, right).collect()} == want
 
 
+def test_forms_of_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("anna",), ("ana",)], "name string")
+    pairs = near_names(names, names)
+    assert pairs.count() == 4
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_links_match_a_plain_search(tables, links):
     fixtures, bios, results = (t.toPandas() for t in (*tables[:2], tables[2].select("winner_id", "winner_name", "loser_id", "loser_name").distinct()))
     names, players = defaultdict(set), {}

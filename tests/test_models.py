@@ -83,6 +83,13 @@ def test_model_laws(inputs, name):
     assert auc > 0.5
 
 
+def test_forest_remembers_where_rows_stand_and_stays_the_same(inputs):
+    """The forest keeps each row's node between passes; walking the trees anew gives the same trees."""
+    forest = models._estimator(models.FOREST, 1).setNumTrees(5)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(inputs.train).toDebugString.split("\n")[1:] == forest.setCacheNodeIds(False).fit(inputs.train).toDebugString.split("\n")[1:]
+
+
 def test_feature_importance_laws(inputs):
     imp = models.forest_importances(inputs).toPandas()
     assert list(imp["rank"]) == list(range(1, len(names_of(inputs)) + 1))

@@ -198,6 +198,19 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.where((100 + percent) * (both - apart).cast("long") >= 2 * percent * both).select("a", "b")
 
 
+def _without_same_groups(rows: DataFrame) -> DataFrame:
+    """Of the shingles that exactly the same documents have, keep the first one, and none that only one document has.
+
+    A passage that many documents share has dozens of such shingles, and each would make the same pairs.
+    Shingles of documents with the same ``a`` stand in one order, so a pair's first common shingle stays.
+    """
+    who = F.xxhash64("doc_id", "n")
+    halves = F.sum(who.bitwiseAND(2**31 - 1)).alias("low"), F.sum(F.shiftrightunsigned(who, 33)).alias("high")
+    groups = rows.groupBy("a", "shingle").agg(F.count("*").alias("docs"), *halves, F.min("place").alias("at")).where("docs > 1")
+    first = groups.groupBy("a", "docs", "low", "high").agg(F.min_by("shingle", "at").alias("shingle"))
+    return rows.join(first.select("a", "shingle"), ["a", "shingle"])
+
+
 def _pairs_across(placed: DataFrame, keys: list[str], percent: int, wanted: F.Column) -> DataFrame:
     """Pairs (a, b) of documents with equal ``keys`` that may link and lie in different components.
 
@@ -256,7 +269,7 @@ def link_similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int
         return work.save(rows, name)
 
     again = compared.selectExpr("a", "b AS doc_id", "n", "true AS near", "posexplode(prefix) AS (place, shingle)")
-    rest = _pairs_across(placed(again, "placed-again"), ["a", "shingle"], percent, F.lit(True)).union(
+    rest = _pairs_across(placed(_without_same_groups(again), "placed-again"), ["a", "shingle"], percent, F.lit(True)).union(
         _pairs_across(placed(shared, "placed"), ["shingle"], percent, ~(F.col("near") & F.col("other_near")))
     )
     rest = work.save(rest.distinct(), "rest")

@@ -1,0 +1,14 @@
+"""Which pairs of documents are made before any are compared."""
+
+from matchstats.llm.similar_documents import _pairs_across, _without_same_groups
+
+
+def test_documents_with_a_passage_in_common_are_paired_once(spark):
+    """Ten made-up documents with the same thirty shingles, of which two share another and one has its own."""
+    rows = [(0, doc, 400, True, place, 1000 + place) for doc in range(1, 11) for place in range(30)]
+    rows += [(0, 1, 400, True, 30, 7), (0, 2, 400, True, 30, 7), (0, 3, 400, True, 30, 8)]
+    rows = spark.createDataFrame(rows, "a long, doc_id long, n long, near boolean, place int, shingle long")
+    kept = _without_same_groups(rows)
+    assert {(r.shingle, r["count"]) for r in kept.groupBy("shingle").count().collect()} == {(1000, 10), (7, 2)}
+    pairs = [_pairs_across(r.selectExpr("*", "doc_id AS component_id", "a AS home"), ["a", "shingle"], 80, r["near"]) for r in (rows, kept)]
+    assert sorted(pairs[0].collect()) == sorted(pairs[1].collect()) and pairs[1].count() == 45

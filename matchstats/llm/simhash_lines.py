@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm.components import connected_components
-from matchstats.llm.shared import Workspace, split_by_ids
+from matchstats.llm.shared import Workspace
 from matchstats.llm.similar_lines import LEAST_LETTERS, LEAST_WORDS, MOST_EDITS, UNSPACED, edits, keep_first_lines, may_link
+from matchstats.operators.id_filter import split_by_ids
 
 #: Blocks of a line's SimHash; more of them find more of the lines with many edits, and cost more.
 BLOCKS = 10

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm.components import connected_components
-from matchstats.llm.shared import Workspace, split_by_ids
+from matchstats.llm.shared import Workspace
 from matchstats.llm.words import byte_class, hash_words, join_hashes, text_slices
+from matchstats.operators.id_filter import split_by_ids
 
 IN_WORD = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Shingles are counted as frequent if they make up one in this many or more; at most so many are broadcast.

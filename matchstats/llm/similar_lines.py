@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm.components import connected_components
-from matchstats.llm.shared import Workspace, split_by_ids
+from matchstats.llm.shared import Workspace
+from matchstats.operators.id_filter import split_by_ids
 
 #: Lines of fewer words stay wherever they are, unless they have so many letters and digits.
 LEAST_WORDS, LEAST_LETTERS = 5, 10

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.decontaminate import IN_WORD
 from matchstats.llm.languages import fold
-from matchstats.llm.shared import Workspace, split_by_ids
+from matchstats.llm.shared import Workspace
 from matchstats.llm.words import hash_words, join_hashes, text_slices
+from matchstats.operators.id_filter import split_by_ids
 
 #: Beginnings of words, in bytes, that count besides whole words.
 STEMS = (6, 5, 4)

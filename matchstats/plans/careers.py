@@ -259,11 +259,14 @@ def top_decliners(improvement: DataFrame, k: int = 5) -> DataFrame:
 def preference_development(
     deliveries: DataFrame, min_rows: int = 100, early_rows: int = 50, min_surface_matches: int = 5
 ) -> DataFrame:
-    """Surface spread and best surface in the first ``early_rows`` matches and in the rest."""
+    """Surface spread and best surface in the first ``early_rows`` matches and in the rest.
+
+    Mean ages have ten decimals: further ones depend on the order in which the ages are added.
+    """
     rows = positioned_rows(deliveries, min_rows).withColumn(
         "period", F.when(F.col("position") <= early_rows, "early").otherwise("later")
     )
-    ages = rows.groupBy("player_id", "period").agg(F.avg("age").alias("avg_age"))
+    ages = rows.groupBy("player_id", "period").agg(round_half_even(F.avg("age"), 10).alias("avg_age"))
     rates = win_rates(rows.where(F.col("surface").isNotNull()), ["player_id", "period", "surface"])
     spread = surface_spread(rates, ["player_id", "period"], min_surface_matches)
     names = earliest_name(aged_player_rows(deliveries))
